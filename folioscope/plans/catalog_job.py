@@ -3,6 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.operators import catalog as ops
+from folioscope.operators.clusters import catalog_duplicate_clusters as _clusters
+from folioscope.operators.community import clean_exchange_books as _clean_exchange
+from folioscope.operators.fuzzy import fuzzy_title_match as _fuzzy
+from folioscope.operators.sketches import approx_quantiles as _approx_quantiles
 from folioscope.operators.reports import publication_year_rollup as _year_rollup
 from folioscope.operators.profiling import preview
 from folioscope.sources import tables
@@ -59,3 +63,15 @@ def publication_year_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return preview(tables.catalog(spark, data_dir), "book_id", 3)
+
+
+def catalog_duplicate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _clusters(tables.catalog(spark, data_dir))
+
+
+def fuzzy_title_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _fuzzy(books(spark, data_dir), _clean_exchange(tables.exchange(spark, data_dir)))
+
+
+def approx_review_count_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _approx_quantiles(books(spark, data_dir), "goodreads_review_count")

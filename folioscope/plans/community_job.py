@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.operators import community as ops
-from folioscope.operators import profiling
+from folioscope.operators import profiling, sketches
+from folioscope.operators.bridge import stem_community_ratings
 from folioscope.sources import tables
 from folioscope.sources.stage import write_stage
 from folioscope.sources.workspace import new_run_dir
@@ -101,3 +102,15 @@ def uk_reader_book_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.rating_histogram(tables.ratings(spark, data_dir))
+
+
+def isbn_bridge_community(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stem_community_ratings(tables.ratings(spark, data_dir))
+
+
+def approx_readers_per_book(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_readers_per_book(tables.ratings(spark, data_dir))
+
+
+def approx_top_isbns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.approx_top_isbns(tables.ratings(spark, data_dir))

@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.operators import reports
+from folioscope.operators.bridge import bridged_master, isbn_coverage as _coverage, stem_community_ratings
+from folioscope.operators.community import clean_exchange_books
+from folioscope.sources import tables
 from folioscope.operators.master import build_master as _build_master
 from folioscope.plans import catalog_job, community_job
 from folioscope.sources.stage import read_stage, write_stage
@@ -80,3 +83,17 @@ def age_group_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def country_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.country_frequencies(community_job.users(spark, data_dir))
+
+
+def isbn_bridge_master(spark: SparkSession, data_dir: str) -> DataFrame:
+    return bridged_master(catalog_job.books(spark, data_dir), tables.ratings(spark, data_dir))
+
+
+def isbn_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    ratings = tables.ratings(spark, data_dir)
+    return _coverage(
+        catalog_job.books(spark, data_dir),
+        community_job.community(spark, data_dir),
+        stem_community_ratings(ratings),
+        clean_exchange_books(tables.exchange(spark, data_dir)),
+    )
