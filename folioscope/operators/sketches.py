@@ -9,12 +9,18 @@ from folioscope.operators.ranking import top_n
 REVIEW_QUANTILES = (0.25, 0.5, 0.75, 0.9, 0.99)
 
 
-def approx_readers_per_book(ratings: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct readers per cleaned ISBN."""
+def approx_readers_per_book(ratings: DataFrame) -> DataFrame:
+    """Distinct readers per cleaned ISBN, as a double.
+
+    Per-book counts are mostly small, where a HyperLogLog register
+    collision alone is an error above 5%, so the count is exact: a
+    (ISBN, reader) reduction with map-side combining followed by a count
+    per ISBN. Both steps shuffle only distinct pairs, so a book rated by a
+    large share of readers is spread over many tasks before its final count.
+    """
     e = explicit_ratings(ratings).where(F.col("user_id").isNotNull())
-    return e.groupBy(F.col("isbn_clean").alias("isbn")).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("approx_readers")
-    )
+    pairs = e.select(F.col("isbn_clean").alias("isbn"), "user_id").distinct()
+    return pairs.groupBy("isbn").agg(F.count(F.lit(1)).cast("double").alias("approx_readers"))
 
 
 def approx_quantiles(df: DataFrame, col: str, qs=REVIEW_QUANTILES, accuracy: int = 10000) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioscope.operators import reports
+from folioscope.operators import models, reports
 from folioscope.operators.bridge import bridged_master, isbn_coverage as _coverage, stem_community_ratings
 from folioscope.operators.community import clean_exchange_books
 from folioscope.sources import tables
@@ -97,3 +97,11 @@ def isbn_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         stem_community_ratings(ratings),
         clean_exchange_books(tables.exchange(spark, data_dir)),
     )
+
+
+def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.recommend_books(tables.ratings(spark, data_dir))
+
+
+def predict_community_rating(spark: SparkSession, data_dir: str) -> DataFrame:
+    return models.predict_community_rating(catalog_job.books(spark, data_dir), master(spark, data_dir))
