@@ -42,6 +42,7 @@ CASES = [
     ("gems_by_publisher", bi_job.gems_by_publisher, sql.GEMS_BY_PUBLISHER_SQL),
     ("author_rollup", master_job.author_rollup, sql.AUTHOR_ROLLUP_SQL),
     ("publication_year_rollup", catalog_job.publication_year_rollup, sql.PUBLICATION_YEAR_ROLLUP_SQL),
+    ("isbn_bridge_community", community_job.isbn_bridge_community, sql.ISBN_BRIDGE_COMMUNITY_SQL),
 ]
 
 
