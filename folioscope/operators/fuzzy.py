@@ -31,68 +31,79 @@ MIN_SIMILARITY = 0.85
 
 
 def _grams(df: DataFrame, key: str) -> DataFrame:
-    """Trigram occurrences (author, key, token) of titles with >= 6 chars."""
-    long = df.where(F.length("tn") >= 6)
+    """Trigram occurrences (author, key, n, token) of titles with >= 6 chars,
+    ``n`` being the title length."""
+    long = df.where(F.col("n") >= 6)
     pos = long.select(
-        "author", key, "tn",
-        F.explode(F.sequence(F.lit(1), F.length("tn") - (Q - 1))).alias("_i"),
+        "author", key, "n", "tn",
+        F.explode(F.sequence(F.lit(1), F.col("n") - (Q - 1))).alias("_i"),
     ).withColumn("_g", F.substr(F.col("tn"), F.col("_i"), F.lit(Q)))
     occ = F.row_number().over(Window.partitionBy("author", key, "_g").orderBy("_i"))
     return pos.withColumn("token", F.concat(F.col("_g"), F.lit("#"), occ.cast("string"))).select(
-        "author", key, "tn", "token"
+        "author", key, "n", "token"
     )
 
 
 def _prefix(grams: DataFrame, freq: DataFrame, key: str) -> DataFrame:
-    n = F.length("tn") - (Q - 1)
-    need = F.ceil(F.length("tn") * (1 - Q * (1 - MIN_SIMILARITY)) - (Q - 1) - 1e-9)
-    keep = n - need + 1
+    grams_n = F.col("n") - (Q - 1)
+    need = F.ceil(F.col("n") * (1 - Q * (1 - MIN_SIMILARITY)) - (Q - 1) - 1e-9)
+    keep = grams_n - need + 1
     order = Window.partitionBy("author", key).orderBy("freq", "token")
     return (
         grams.join(freq, ["author", "token"])
         .withColumn("_r", F.row_number().over(order))
         .where(F.col("_r") <= keep)
-        .select("author", key, "token")
+        .select("author", key, "n", "token")
     )
 
 
 def title_matches(catalog_side: DataFrame, exchange_side: DataFrame) -> DataFrame:
     """Best exchange candidate per distinct catalog (author, title).
 
-    The intermediate tables each feed several branches of the plan, so
-    they are checkpointed once instead of being recomputed per branch.
+    Distinct titles get compact ids, so the trigram and candidate tables
+    carry numbers rather than title text. Intermediate tables that feed
+    several branches of the plan are checkpointed once (which also fixes
+    the ids) instead of being recomputed per branch.
     """
     ensure_checkpoint_dir(catalog_side.sparkSession)
-    cat = catalog_side.select("author", F.col("tn").alias("ctn")).distinct().checkpoint()
-    ex = exchange_side.groupBy("author", F.col("tn").alias("etn")).agg(
-        F.min(F.struct("isbn", "book_title")).alias("best")
-    ).checkpoint()
-    equal = cat.join(ex.select("author", F.col("etn").alias("ctn"), "etn"), ["author", "ctn"])
-    cg = _grams(cat.withColumnRenamed("ctn", "tn").withColumn("ckey", F.col("tn")), "ckey").checkpoint()
-    eg = _grams(ex.select("author", F.col("etn").alias("tn")).withColumn("ekey", F.col("tn")), "ekey").checkpoint()
+    cat = (
+        catalog_side.select("author", "tn").distinct()
+        .withColumn("cid", F.monotonically_increasing_id())
+        .withColumn("n", F.length("tn"))
+        .checkpoint()
+    )
+    ex = (
+        exchange_side.groupBy("author", "tn").agg(F.min(F.struct("isbn", "book_title")).alias("best"))
+        .withColumn("eid", F.monotonically_increasing_id())
+        .withColumn("n", F.length("tn"))
+        .checkpoint()
+    )
+    equal = cat.join(ex.select("author", "tn", "eid"), ["author", "tn"]).select("cid", "eid")
+    cg = _grams(cat, "cid").checkpoint()
+    eg = _grams(ex, "eid").checkpoint()
     freq = (
         cg.select("author", "token").unionByName(eg.select("author", "token"))
         .groupBy("author", "token").agg(F.count(F.lit(1)).alias("freq"))
     ).checkpoint()
-    cp = _prefix(cg, freq, "ckey")
-    ep = _prefix(eg, freq, "ekey")
+    cp = _prefix(cg, freq, "cid").withColumnRenamed("n", "cn")
+    ep = _prefix(eg, freq, "eid").withColumnRenamed("n", "en")
+    longer = F.greatest("cn", "en")
     near = (
         cp.join(ep, ["author", "token"])
-        .select("author", F.col("ckey").alias("ctn"), F.col("ekey").alias("etn"))
+        .where(F.least("cn", "en") >= longer * MIN_SIMILARITY - 1e-9)
+        .select("cid", "eid")
         .distinct()
     )
     pairs = equal.unionByName(near).distinct().checkpoint()
-    longer = F.greatest(F.length("ctn"), F.length("etn"))
-    shorter = F.least(F.length("ctn"), F.length("etn"))
-    scored = (
-        pairs.where(shorter >= longer * MIN_SIMILARITY - 1e-9)
-        .withColumn(
-            "similarity",
-            F.when(longer == 0, F.lit(1.0)).otherwise(1.0 - F.levenshtein("ctn", "etn") / longer),
-        )
-        .where(F.col("similarity") >= MIN_SIMILARITY)
-        .join(ex, ["author", "etn"])
+    texts = (
+        pairs.join(cat.select("cid", "author", F.col("tn").alias("ctn")), "cid")
+        .join(ex.select("eid", F.col("tn").alias("etn"), "best"), "eid")
     )
+    longest = F.greatest(F.length("ctn"), F.length("etn"))
+    scored = texts.withColumn(
+        "similarity",
+        F.when(longest == 0, F.lit(1.0)).otherwise(1.0 - F.levenshtein("ctn", "etn") / longest),
+    ).where(F.col("similarity") >= MIN_SIMILARITY)
     return scored.groupBy("author", "ctn").agg(
         F.min(
             F.struct(
