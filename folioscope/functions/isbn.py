@@ -11,8 +11,8 @@ from folioscope.functions.text import alnum_upper, is_blank
 def clean_isbn(c) -> Column:
     """Uppercase, keep only A-Z0-9, and accept the result only at 10 or 13
     characters. No checksum is tested, so letters pass."""
-    s = alnum_upper(c)
-    return F.when(F.length(s).isin(*settings.ISBN_LENGTHS), s)
+    lengths = "|".join(f"[A-Z0-9]{{{n}}}" for n in settings.ISBN_LENGTHS)
+    return F.nullif(F.regexp_extract(alnum_upper(c), f"^({lengths})$", 1), F.lit(""))
 
 
 def preferred_isbn(isbn13_clean, isbn_clean) -> Column:

@@ -38,30 +38,31 @@ def catalog_keys(raw: DataFrame) -> DataFrame:
 
 
 def with_catalog_fields(raw: DataFrame) -> DataFrame:
-    """Add keys, typed fields, canonical publisher and the two drop rules."""
+    """Add keys, typed fields, canonical publisher and the two drop rules.
+
+    Rules that feed other rules (cleaned ISBNs, rating, canonical name) are
+    computed into columns first, so each is evaluated once per row."""
     lo, hi = settings.CATALOG_RATING_RANGE
-    rating = num("average_rating")
-    isbn13_clean = clean_isbn("isbn13")
-    isbn_clean = clean_isbn("isbn")
-    pref = preferred_isbn(isbn13_clean, isbn_clean)
-    canonical = canonical_publisher("publisher")
-    return raw.select(
+    parsed = raw.select(
         "book_id",
         "title",
         "authors",
         "average_rating",
         "publication_date",
         "language_code",
-        isbn_clean.alias("isbn_clean"),
-        isbn13_clean.alias("isbn13_clean"),
-        pref.alias("isbn_pref"),
-        book_key(pref, "title", "authors").alias("book_key"),
-        rating.alias("goodreads_rating"),
+        clean_isbn("isbn").alias("isbn_clean"),
+        clean_isbn("isbn13").alias("isbn13_clean"),
+        num("average_rating").alias("goodreads_rating"),
         to_count("ratings_count").alias("goodreads_review_count"),
         null_outside("num_pages", *settings.PAGE_RANGE).alias("page_count"),
-        canonical.alias("publisher"),
-        uk_publisher_flag(canonical).alias("is_uk_publisher"),
-    ).withColumn("rating_ok", F.coalesce(F.col("goodreads_rating").between(lo, hi), F.lit(False)))
+        canonical_publisher("publisher").alias("publisher"),
+    )
+    return (
+        parsed.withColumn("isbn_pref", preferred_isbn("isbn13_clean", "isbn_clean"))
+        .withColumn("book_key", book_key("isbn_pref", "title", "authors"))
+        .withColumn("is_uk_publisher", uk_publisher_flag("publisher"))
+        .withColumn("rating_ok", F.coalesce(F.col("goodreads_rating").between(lo, hi), F.lit(False)))
+    )
 
 
 def valid_catalog_rows(raw: DataFrame) -> DataFrame:
@@ -121,9 +122,14 @@ def annotate_catalog(raw: DataFrame) -> DataFrame:
     )
 
 
-def catalog_rejects(raw: DataFrame) -> DataFrame:
+def books_from_annotated(ann: DataFrame) -> DataFrame:
+    """The books table from ``annotate_catalog`` output."""
+    return _books_projection(ann.where(F.col("is_kept")))
+
+
+def catalog_rejects(raw: DataFrame, annotated: DataFrame | None = None) -> DataFrame:
     """Quarantine: every line not kept, with the first reason that removes it."""
-    ann = annotate_catalog(raw)
+    ann = annotated if annotated is not None else annotate_catalog(raw)
     reason = (
         F.when(F.col("book_key").isNull(), F.lit("no_key"))
         .when(~F.col("rating_ok"), F.lit("bad_rating"))
@@ -142,9 +148,9 @@ CATALOG_AUDIT_METRICS = (
 )
 
 
-def catalog_audit(raw: DataFrame) -> DataFrame:
+def catalog_audit(raw: DataFrame, annotated: DataFrame | None = None) -> DataFrame:
     """Funnel counts of the cleaning, as (metric, value) rows, from one pass."""
-    ann = annotate_catalog(raw)
+    ann = annotated if annotated is not None else annotate_catalog(raw)
     keyed = F.col("book_key").isNotNull()
     left = keyed & F.col("rating_ok")
     kept = F.col("is_kept")
@@ -177,12 +183,10 @@ def publisher_canonical_map(raw: DataFrame) -> DataFrame:
     counts = raw.groupBy(F.col("publisher").alias("raw_publisher")).agg(
         F.count(F.lit(1)).alias("book_rows")
     )
-    canonical = canonical_publisher("raw_publisher")
-    return counts.select(
-        "raw_publisher",
-        canonical.alias("canonical_publisher"),
-        uk_publisher_flag(canonical).alias("is_uk_publisher"),
-        "book_rows",
+    return (
+        counts.withColumn("canonical_publisher", canonical_publisher("raw_publisher"))
+        .withColumn("is_uk_publisher", uk_publisher_flag("canonical_publisher"))
+        .select("raw_publisher", "canonical_publisher", "is_uk_publisher", "book_rows")
     )
 
 

@@ -95,7 +95,7 @@ def clean_reader_profiles(profiles: DataFrame) -> DataFrame:
     )
 
 
-def enrich_ratings(ratings: DataFrame, users: DataFrame) -> DataFrame:
+def enrich_ratings(ratings: DataFrame, users: DataFrame, explicit: DataFrame | None = None) -> DataFrame:
     """Explicit ratings with their reader's age group, country and UK flag.
 
     A left equi-join on user_id: unknown or null readers keep one row with
@@ -104,7 +104,8 @@ def enrich_ratings(ratings: DataFrame, users: DataFrame) -> DataFrame:
     broadcast threshold, and adaptive execution splits a skewed reader's
     partition otherwise.
     """
-    left = explicit_ratings(ratings).select("user_id", "isbn", "rating", "isbn_clean")
+    e = explicit if explicit is not None else explicit_ratings(ratings)
+    left = e.select("user_id", "isbn", "rating", "isbn_clean")
     right = users.select("user_id", "age_group", "country", "is_uk")
     return left.join(right, "user_id", "left").select(
         "user_id", "isbn", "rating", "isbn_clean", "age_group", "country", "is_uk"
@@ -163,15 +164,17 @@ COMMUNITY_AUDIT_METRICS = (
 
 
 def community_audit(exchange: DataFrame, ratings: DataFrame, profiles: DataFrame,
-                    min_votes: int = settings.MIN_COMMUNITY_VOTES) -> DataFrame:
-    """Counts of the community cleaning as (metric, value) rows."""
+                    min_votes: int = settings.MIN_COMMUNITY_VOTES, histogram: DataFrame | None = None) -> DataFrame:
+    """Counts of the community cleaning as (metric, value) rows; ``histogram``
+    is an already computed ``isbn_histogram`` of the same ratings."""
     r = F.col("rating")
     rating_counts = ratings.agg(
         F.count(F.lit(1)).alias("rating_rows"),
         F.count_if(r > 0).alias("explicit_ratings"),
         F.count_if((r > 0) & clean_isbn("isbn").isNotNull()).alias("explicit_valid_isbn"),
     ).withColumn("ratings_removed", F.col("rating_rows") - F.col("explicit_ratings"))
-    per_isbn = isbn_histogram(ratings).groupBy("isbn").agg(F.sum("cnt").alias("n"))
+    hist = histogram if histogram is not None else isbn_histogram(ratings)
+    per_isbn = hist.groupBy("isbn").agg(F.sum("cnt").alias("n"))
     isbn_counts = per_isbn.agg(
         F.count(F.lit(1)).alias("rated_isbns"),
         F.count_if(F.col("n") >= min_votes).alias("rated_isbns_min10"),

@@ -26,8 +26,8 @@ def run_analysis_job(spark: SparkSession, stage_dir: str) -> dict:
 def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build master, run the analysis job and return the executive summary."""
     stage_dir = new_run_dir(spark, "analysis")
-    catalog_job.run_catalog_job(spark, data_dir, stage_dir)
-    community_job.run_community_job(spark, data_dir, stage_dir)
+    catalog_job.run_catalog_job(spark, data_dir, stage_dir, quarantine=False)
+    community_job.run_community_job(spark, data_dir, stage_dir, quarantine=False)
     master_job.run_master_job(spark, stage_dir)
     return run_analysis_job(spark, stage_dir)["executive_summary"]
 

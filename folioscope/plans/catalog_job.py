@@ -14,20 +14,25 @@ from folioscope.sources.stage import write_stage
 from folioscope.sources.workspace import new_run_dir
 
 
-def run_catalog_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
-    """Raw catalog -> ``books`` stage table, quarantine and audit, all written
-    under ``out_dir``. Returns the written tables read back."""
+def run_catalog_job(spark: SparkSession, data_dir: str, out_dir: str, quarantine: bool = True) -> dict:
+    """Raw catalog -> ``books`` stage table, audit and (unless
+    ``quarantine`` is false) the reject quarantine, written under
+    ``out_dir``. Every line is annotated once - keys, typed fields, drop
+    rules, kept flag - and the three outputs are cut from that one pass.
+    Returns the written tables read back."""
     raw = tables.catalog(spark, data_dir)
-    return {
-        "books": write_stage(ops.clean_catalog(raw), out_dir, "books"),
-        "catalog_rejects": write_stage(ops.catalog_rejects(raw), out_dir, "catalog_rejects"),
-        "catalog_audit": write_stage(ops.catalog_audit(raw), out_dir, "catalog_audit"),
-    }
+    ann = ops.annotate_catalog(raw).persist()
+    out = {"books": write_stage(ops.books_from_annotated(ann), out_dir, "books")}
+    if quarantine:
+        out["catalog_rejects"] = write_stage(ops.catalog_rejects(raw, ann), out_dir, "catalog_rejects")
+    out["catalog_audit"] = write_stage(ops.catalog_audit(raw, ann), out_dir, "catalog_audit")
+    ann.unpersist()
+    return out
 
 
 def clean_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deduplicated, typed books table, as written by the catalog job."""
-    return run_catalog_job(spark, data_dir, new_run_dir(spark, "clean_catalog"))["books"]
+    return run_catalog_job(spark, data_dir, new_run_dir(spark, "clean_catalog"), quarantine=False)["books"]
 
 
 def books(spark: SparkSession, data_dir: str) -> DataFrame:

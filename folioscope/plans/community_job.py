@@ -1,16 +1,17 @@
 """Community cleaning job and rating-level queries."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from folioscope.operators import community as ops
-from folioscope.operators import profiling, sketches
+from folioscope.operators import profiling, rating_stats, sketches
 from folioscope.operators.bridge import stem_community_ratings
 from folioscope.sources import tables
 from folioscope.sources.stage import write_stage
 from folioscope.sources.workspace import new_run_dir
 
 
-def run_community_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
+def run_community_job(spark: SparkSession, data_dir: str, out_dir: str, quarantine: bool = True) -> dict:
     """Raw ratings, profiles and exchange books -> community_ratings, users,
     enriched_ratings and demographic_ratings stage tables, plus the rating
     quarantine and the community audit, all written under ``out_dir``.
@@ -20,22 +21,31 @@ def run_community_job(spark: SparkSession, data_dir: str, out_dir: str) -> dict:
     ratings = tables.ratings(spark, data_dir)
     profiles = tables.profiles(spark, data_dir)
     exchange = tables.exchange(spark, data_dir)
-    out = {"community_ratings": write_stage(ops.community_ratings(ratings), out_dir, "community_ratings")}
+    explicit = ops.explicit_ratings(ratings).persist()
+    hist = rating_stats.rating_histogram(explicit.select(F.col("isbn_clean").alias("isbn"), "rating"), ["isbn"]).persist()
+    out = {"community_ratings": write_stage(ops.community_from_histogram(hist), out_dir, "community_ratings")}
     out["users"] = write_stage(ops.clean_reader_profiles(profiles), out_dir, "users")
-    out["enriched_ratings"] = write_stage(ops.enrich_ratings(ratings, out["users"]), out_dir, "enriched_ratings")
+    out["enriched_ratings"] = write_stage(
+        ops.enrich_ratings(ratings, out["users"], explicit), out_dir, "enriched_ratings"
+    )
     out["demographic_ratings"] = write_stage(
         ops.demographic_ratings(out["enriched_ratings"]), out_dir, "demographic_ratings"
     )
-    out["rating_rejects"] = write_stage(ops.rating_rejects(ratings), out_dir, "rating_rejects")
+    if quarantine:
+        out["rating_rejects"] = write_stage(ops.rating_rejects(ratings), out_dir, "rating_rejects")
     out["community_audit"] = write_stage(
-        ops.community_audit(exchange, ratings, profiles), out_dir, "community_audit"
+        ops.community_audit(exchange, ratings, profiles, histogram=hist), out_dir, "community_audit"
     )
+    hist.unpersist()
+    explicit.unpersist()
     return out
 
 
 def clean_community(spark: SparkSession, data_dir: str) -> DataFrame:
     """Community ratings as written by the community job."""
-    return run_community_job(spark, data_dir, new_run_dir(spark, "clean_community"))["community_ratings"]
+    return run_community_job(spark, data_dir, new_run_dir(spark, "clean_community"), quarantine=False)[
+        "community_ratings"
+    ]
 
 
 def community(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -57,13 +57,28 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    Catalog cleaning is per-row text work (regular expressions over long
+    titles), so a small table stored as one or two row groups would keep
+    most cores idle. Large tables already scan as many splits and are
+    returned unchanged, so they pay no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one raw input table with its declared schema."""
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_raw(spark, data_dir, "catalog_books")
+    """The catalog, spread over the cores: its rows carry long titles that
+    every cleaning rule scans."""
+    return spread(read_raw(spark, data_dir, "catalog_books"))
 
 
 def exchange(spark: SparkSession, data_dir: str) -> DataFrame:

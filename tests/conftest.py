@@ -42,28 +42,33 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
-def _norm(v, places=6):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, places) + 0.0
-    if hasattr(v, "isoformat"):
-        return v.isoformat() if not hasattr(v, "tzinfo") or v.tzinfo is None else v.replace(tzinfo=None).isoformat()
+def _norm(v):
+    if hasattr(v, "isoformat") and getattr(v, "tzinfo", None) is not None:
+        return v.replace(tzinfo=None)
     return v
 
 
-def normalize_rows(rows, places=6):
-    out = [tuple(_norm(v, places) for v in r) for r in rows]
-    return sorted(out, key=lambda r: tuple((x is None, str(type(x)), x if x is not None else 0) for x in r))
+def _sort_key(row, places):
+    key = []
+    for x in row:
+        if isinstance(x, float):
+            x = "nan" if math.isnan(x) else round(x, places)
+        key.append((x is None, str(type(x)), x if x is not None else 0))
+    return tuple(key)
 
 
-def assert_same_rows(actual, expected, places=6):
-    a, e = normalize_rows(actual, places), normalize_rows(expected, places)
+def normalize_rows(rows, places=4):
+    out = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(out, key=lambda r: _sort_key(r, places))
+
+
+def assert_same_rows(actual, expected, tol=1e-6):
+    a, e = normalize_rows(actual), normalize_rows(expected)
     assert len(a) == len(e), f"row counts differ: {len(a)} vs {len(e)}"
     for ra, re_ in zip(a, e):
         assert len(ra) == len(re_)
         for x, y in zip(ra, re_):
             if isinstance(x, float) and isinstance(y, float):
-                assert math.isclose(x, y, rel_tol=1e-9, abs_tol=10 ** -places), (ra, re_)
+                assert (math.isnan(x) and math.isnan(y)) or math.isclose(x, y, rel_tol=1e-9, abs_tol=tol), (ra, re_)
             else:
                 assert x == y, (ra, re_)
