@@ -118,7 +118,7 @@ users_c AS (
   FROM users
 )"""
 
-ENRICHED_CTES = USERS_CTE + "," + EXPLICIT_CTE + """,
+ENRICH_CTES = """
 enriched AS (
   SELECT e.user_id, e.isbn, e.rating, e.isbn_clean, u.age_group, u.country, u.is_uk
   FROM explicit e LEFT JOIN users_c u ON e.user_id = u.user_id
@@ -128,6 +128,8 @@ demographic AS (
   FROM enriched WHERE age_group IS NOT NULL GROUP BY isbn_clean, age_group HAVING count(*) >= 5
 )"""
 
+ENRICHED_CTES = USERS_CTE + "," + EXPLICIT_CTE + "," + ENRICH_CTES
+
 MASTER_CTES = CATALOG_CTES + "," + COMMUNITY_CTES + """,
 master AS (
   SELECT b.book_key, b.isbn, b.title, b.authors, b.goodreads_rating, b.goodreads_review_count,
@@ -297,3 +299,191 @@ SELECT {stem('isbn_clean')} AS stem, avg(rating) AS bc_rating_avg, count(*) AS b
        stddev_samp(rating) AS bc_rating_stddev, quantile_cont(rating, 0.5) AS bc_rating_median,
        avg(rating) / 2 AS bc_rating_normalized
 FROM explicit GROUP BY 1 HAVING count(*) >= 10"""
+
+
+def _metrics(rows) -> str:
+    """(metric, value) rows as a UNION ALL of single-row selects."""
+    return "\nUNION ALL ".join(f"SELECT '{name}' AS metric, {expr} AS value" for name, expr in rows)
+
+
+ANALYSIS_REPORTS_SQL = f"""WITH {MASTER_CTES}
+""" + _metrics([
+    ("Total Books", "(SELECT CAST(count(*) AS DOUBLE) FROM master)"),
+    ("Books with Community Ratings", "(SELECT CAST(count(bc_rating) AS DOUBLE) FROM master)"),
+    ("UK Publisher Books", "(SELECT CAST(count(*) FILTER (WHERE is_uk_publisher) AS DOUBLE) FROM master)"),
+    ("Average Goodreads Rating", "(SELECT avg(goodreads_rating) FROM master)"),
+    ("Average Community Rating", "(SELECT avg(bc_rating) FROM master)"),
+    ("Books with Rating Gap > 0.5", "(SELECT CAST(count(*) FILTER (WHERE rating_gap > 0.5) AS DOUBLE) FROM master)"),
+    ("Hidden Gems Identified", "(SELECT CAST(count(*) FILTER (WHERE bc_rating >= 4.0 AND goodreads_review_count < 500 "
+                               "AND bc_rating_count >= 20) AS DOUBLE) FROM master)"),
+])
+
+BI_CTES = MASTER_CTES + """,
+bi AS (
+  SELECT book_key AS "Book Key", isbn AS "ISBN", title AS "Title", authors AS "Authors",
+         goodreads_rating AS "Goodreads Rating", goodreads_review_count AS "Goodreads Review Count",
+         coalesce(bc_rating, 0) AS "Community Rating", coalesce(bc_rating_count, 0) AS "Community Rating Count",
+         bc_rating_stddev AS "Rating Std Dev", coalesce(rating_gap, 0) AS "Rating Gap",
+         coalesce(book_category, 'No Category') AS "Book Category", engagement_score AS "Engagement Score",
+         publisher AS "Publisher", CASE WHEN is_uk_publisher THEN 'True' ELSE 'False' END AS "Is UK Publisher",
+         page_count AS "Page Count", coalesce(bc_rating, 0) > 0 AS "Has Community Rating",
+         abs(coalesce(rating_gap, 0)) AS "Rating Difference Abs"
+  FROM master
+)"""
+
+BI_EXPORT_SQL = f"WITH {BI_CTES} SELECT * FROM bi"
+
+BI_SUMMARY_SQL = f"WITH {BI_CTES}\n" + _metrics([
+    ("Total Books", "(SELECT CAST(count(*) AS DOUBLE) FROM bi)"),
+    ("Books with Community Ratings", '(SELECT CAST(count(*) FILTER (WHERE "Has Community Rating") AS DOUBLE) FROM bi)'),
+    ("UK Publisher Books", """(SELECT CAST(count(*) FILTER (WHERE "Is UK Publisher" = 'True') AS DOUBLE) FROM bi)"""),
+    ("Average Goodreads Rating", '(SELECT avg("Goodreads Rating") FROM bi)'),
+    ("Average Community Rating", '(SELECT avg("Community Rating") FILTER (WHERE "Community Rating" > 0) FROM bi)'),
+    ("Hidden Gems", """(SELECT CAST(count(*) FILTER (WHERE "Book Category" = 'Hidden Gem') AS DOUBLE) FROM bi)"""),
+    ("Popular Favorites", """(SELECT CAST(count(*) FILTER (WHERE "Book Category" = 'Popular Favorite') AS DOUBLE) FROM bi)"""),
+]).replace("AS metric", 'AS "Metric"').replace("AS value", 'AS "Value"')
+
+PUBLISHER_PERFORMANCE_SQL = f"""WITH {BI_CTES},
+p AS (SELECT "Publisher", round_even(avg("Goodreads Rating") * 100, 0) / 100 AS "Avg Rating",
+             round_even(avg("Goodreads Review Count") * 100, 0) / 100 AS "Avg Reviews",
+             round_even(avg("Engagement Score") * 100, 0) / 100 AS "Avg Engagement",
+             count("Title") AS "Book Count"
+      FROM bi WHERE "Publisher" IS NOT NULL GROUP BY "Publisher")
+SELECT row_number() OVER (ORDER BY "Avg Engagement" DESC NULLS LAST, "Publisher") AS "Rank", * FROM p"""
+
+PUBLISHER_CATEGORY_ENGAGEMENT_SQL = f"""WITH {BI_CTES}
+SELECT "Publisher" AS publisher, "Book Category" AS book_category, avg("Engagement Score") AS avg_engagement,
+       count(*) AS book_count
+FROM bi WHERE "Is UK Publisher" = 'True' GROUP BY 1, 2"""
+
+RATING_SCATTER_SQL = f"""WITH {BI_CTES}
+SELECT "Book Key" AS book_key, "Goodreads Rating" AS goodreads_rating, "Community Rating" AS community_rating,
+       "Goodreads Review Count" AS goodreads_review_count, "Book Category" AS book_category FROM bi"""
+
+HIDDEN_GEM_TABLE_SQL = f"""WITH {BI_CTES}
+SELECT row_number() OVER (ORDER BY "Community Rating" DESC, "Book Key") AS rank, "Book Key" AS book_key,
+       "Title" AS title, "Authors" AS authors, "Community Rating" AS community_rating,
+       "Goodreads Review Count" AS goodreads_review_count
+FROM bi WHERE "Book Category" = 'Hidden Gem'"""
+
+HIDDEN_GEM_THRESHOLD_GRID_SQL = f"""WITH {MASTER_CTES},
+grid AS (SELECT r.v AS min_rating, m.v AS max_reviews, n.v AS min_votes
+         FROM (VALUES (3.5), (4.0), (4.5)) r(v), (VALUES (100), (500), (1000)) m(v), (VALUES (10), (20), (50)) n(v))
+SELECT CAST(g.min_rating AS DOUBLE) AS min_rating, CAST(g.max_reviews AS BIGINT) AS max_reviews,
+       CAST(g.min_votes AS BIGINT) AS min_votes,
+       (SELECT count(*) FROM master WHERE bc_rating >= g.min_rating AND goodreads_review_count < g.max_reviews
+          AND bc_rating_count >= g.min_votes) AS gem_count,
+       (SELECT count(DISTINCT publisher) FROM master WHERE bc_rating >= g.min_rating
+          AND goodreads_review_count < g.max_reviews AND bc_rating_count >= g.min_votes) AS publisher_count
+FROM grid g"""
+
+CATALOG_AUDIT_SQL = f"""WITH {CATALOG_CTES},
+k AS (SELECT c.*, kept.book_id IS NOT NULL AS is_kept
+      FROM cat_keyed c LEFT JOIN (SELECT book_id FROM cat_ranked WHERE rn = 1) kept ON c.book_id = kept.book_id),
+a AS (SELECT count(*) AS initial_rows, count(isbn_pref) AS rows_with_isbn, count(book_key) AS rows_with_key,
+             count(*) FILTER (WHERE book_key IS NOT NULL AND NOT rating_ok) AS rows_bad_rating,
+             count(*) FILTER (WHERE book_key IS NOT NULL AND rating_ok AND is_uk_publisher) AS uk_rows,
+             count(*) FILTER (WHERE book_key IS NOT NULL AND rating_ok AND NOT is_kept) AS duplicate_rows,
+             count(*) FILTER (WHERE is_kept) AS final_rows,
+             count(*) FILTER (WHERE is_kept AND isbn_pref IS NOT NULL) AS final_with_isbn,
+             count(*) FILTER (WHERE is_kept AND is_uk_publisher) AS final_uk_rows FROM k)
+""" + _metrics([
+    ("initial_rows", "(SELECT CAST(initial_rows AS DOUBLE) FROM a)"),
+    ("rows_with_isbn", "(SELECT CAST(rows_with_isbn AS DOUBLE) FROM a)"),
+    ("rows_without_isbn", "(SELECT CAST(initial_rows - rows_with_isbn AS DOUBLE) FROM a)"),
+    ("rows_with_key", "(SELECT CAST(rows_with_key AS DOUBLE) FROM a)"),
+    ("rows_without_key", "(SELECT CAST(initial_rows - rows_with_key AS DOUBLE) FROM a)"),
+    ("rows_bad_rating", "(SELECT CAST(rows_bad_rating AS DOUBLE) FROM a)"),
+    ("uk_rows", "(SELECT CAST(uk_rows AS DOUBLE) FROM a)"),
+    ("duplicate_rows", "(SELECT CAST(duplicate_rows AS DOUBLE) FROM a)"),
+    ("final_rows", "(SELECT CAST(final_rows AS DOUBLE) FROM a)"),
+    ("rows_removed", "(SELECT CAST(initial_rows - final_rows AS DOUBLE) FROM a)"),
+    ("percent_removed", "(SELECT CASE WHEN initial_rows > 0 THEN 100.0 * (initial_rows - final_rows) / initial_rows END FROM a)"),
+    ("final_with_isbn", "(SELECT CAST(final_with_isbn AS DOUBLE) FROM a)"),
+    ("final_uk_rows", "(SELECT CAST(final_uk_rows AS DOUBLE) FROM a)"),
+])
+
+COMMUNITY_AUDIT_SQL = f"""WITH {USERS_CTE}, {EXPLICIT_CTE.strip()},
+per_isbn AS (SELECT isbn_clean, count(*) AS n FROM explicit GROUP BY 1)
+""" + _metrics([
+    ("exchange_rows", "(SELECT count(*) FROM exchange_books)"),
+    ("exchange_valid_isbn", f"(SELECT count(*) FROM exchange_books WHERE {clean('isbn')} IS NOT NULL)"),
+    ("exchange_dropped", f"(SELECT count(*) FROM exchange_books WHERE {clean('isbn')} IS NULL)"),
+    ("rating_rows", "(SELECT count(*) FROM reader_ratings)"),
+    ("explicit_ratings", "(SELECT count(*) FROM reader_ratings WHERE rating > 0)"),
+    ("ratings_removed", "(SELECT count(*) FROM reader_ratings WHERE rating IS NULL OR rating <= 0)"),
+    ("explicit_valid_isbn", "(SELECT count(*) FROM explicit)"),
+    ("rated_isbns", "(SELECT count(*) FROM per_isbn)"),
+    ("rated_isbns_min10", "(SELECT count(*) FROM per_isbn WHERE n >= 10)"),
+    ("profile_rows", "(SELECT count(*) FROM users_c)"),
+    ("uk_profiles", "(SELECT count(*) FROM users_c WHERE is_uk)"),
+])
+
+STEM_MASTER_CTES = CATALOG_CTES + "," + EXPLICIT_CTE + f""",
+stem_community AS (
+  SELECT {stem('isbn_clean')} AS stem, avg(rating) / 2 AS bc_rating_normalized, count(*) AS bc_rating_count,
+         stddev_samp(rating) AS bc_rating_stddev
+  FROM explicit GROUP BY 1 HAVING count(*) >= 10
+),
+stem_master AS (
+  SELECT b.book_key, b.isbn, b.title, b.authors, b.goodreads_rating, b.goodreads_review_count,
+         b.page_count, b.publisher, b.is_uk_publisher,
+         c.bc_rating_normalized AS bc_rating, c.bc_rating_count, c.bc_rating_stddev,
+         c.bc_rating_normalized - b.goodreads_rating AS rating_gap,
+         CASE WHEN c.bc_rating_normalized >= 4 AND b.goodreads_review_count < 500 THEN 'Hidden Gem'
+              WHEN c.bc_rating_normalized >= 4 THEN 'Popular Favorite'
+              WHEN c.bc_rating_normalized < 3 THEN 'Underperformer' ELSE 'Average' END AS book_category,
+         CASE WHEN b.goodreads_review_count + 1 > 0
+              THEN b.goodreads_rating * log10(b.goodreads_review_count + 1) END AS engagement_score
+  FROM books b LEFT JOIN stem_community c ON {stem('b.isbn')} = c.stem
+  WHERE b.is_uk_publisher OR c.bc_rating_count IS NOT NULL
+)"""
+
+ISBN_BRIDGE_MASTER_SQL = f"WITH {STEM_MASTER_CTES} SELECT * FROM stem_master"
+
+ISBN_COVERAGE_SQL = f"""WITH {STEM_MASTER_CTES},
+community AS (SELECT isbn_clean AS isbn FROM explicit GROUP BY 1 HAVING count(*) >= 10),
+ex AS (SELECT DISTINCT {clean('isbn')} AS isbn FROM exchange_books WHERE {clean('isbn')} IS NOT NULL),
+b AS (SELECT isbn, {stem('isbn')} AS stem FROM books WHERE isbn IS NOT NULL)
+SELECT count(*) AS books_with_isbn,
+       count(*) FILTER (WHERE isbn IN (SELECT isbn FROM community)) AS community_exact,
+       count(*) FILTER (WHERE stem IN (SELECT stem FROM stem_community)) AS community_stem,
+       count(*) FILTER (WHERE isbn IN (SELECT isbn FROM ex)) AS exchange_exact,
+       count(*) FILTER (WHERE stem IN (SELECT {stem('isbn')} FROM ex)) AS exchange_stem
+FROM b"""
+
+GEMS_BY_AGE_GROUP_SQL = f"""WITH {MASTER_CTES}, {USERS_CTE.strip()}, {ENRICH_CTES.strip()}
+SELECT age_group, count(DISTINCT isbn) AS gem_count, avg(rating_avg) AS avg_rating,
+       CAST(sum(rating_count) AS BIGINT) AS total_ratings
+FROM demographic WHERE isbn IN (SELECT isbn FROM master WHERE book_category = 'Hidden Gem')
+GROUP BY age_group"""
+
+
+def _raw_columns():
+    from folioscope.sources.tables import RAW_SCHEMAS
+
+    return [(t, f.name, f.dataType.simpleString()) for t, schema in RAW_SCHEMAS.items() for f in schema.fields]
+
+
+PROFILE_INPUTS_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, '{ty}' AS data_type, count(*) AS row_count,
+       count(*) - count("{c}") AS null_count, count(DISTINCT "{c}") AS distinct_count FROM {t}"""
+    for t, c, ty in _raw_columns()
+)
+
+_TOKENS = ", ".join("'" + tok.replace("'", "''") + "'" for tok in (
+    "NULL", "null", "NA", "N/A", "n/a", "NaN", "nan", "-NaN", "-nan", "None", "<NA>", "#N/A", "#N/A N/A",
+    "#NA", "1.#IND", "-1.#IND", "1.#QNAN", "-1.#QNAN"))
+
+
+def _missing(c: str, ty: str) -> str:
+    if ty == "string":
+        return f"""("{c}" IS NULL OR "{c}" = '' OR "{c}" IN ({_TOKENS}))"""
+    return f'"{c}" IS NULL'
+
+
+NULL_COUNTS_SQL = "SELECT * FROM (" + "\nUNION ALL ".join(
+    f"""SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE {_missing(c, ty)}) AS missing_count,
+       100.0 * count(*) FILTER (WHERE {_missing(c, ty)}) / count(*) AS missing_percent FROM {t}"""
+    for t, c, ty in _raw_columns()
+) + ") WHERE missing_count > 0"

@@ -37,16 +37,10 @@ def rating_comparison(master: DataFrame) -> DataFrame:
 
 def _gap_report(comparison: DataFrame, keep, order, n: int) -> DataFrame:
     passing = comparison.where(keep)
-    total = passing.agg(F.count(F.lit(1)).alias("total_count"))
-    head = top_n(passing, order, n)
+    # The total is a scalar subquery: computed once, attached as a value.
+    total = passing.agg(F.count(F.lit(1))).scalar()
     cols = ["rank", "book_key", "title", "authors", "goodreads_rating", "bc_rating", "rating_difference"]
-    # ``total`` is a single-row aggregate; attaching it by a constant key
-    # keeps the plan a broadcast equi-join of one row.
-    return (
-        head.select(*cols, F.lit(1).alias("_one"))
-        .join(F.broadcast(total.withColumn("_one", F.lit(1))), "_one")
-        .select(*cols, "total_count")
-    )
+    return top_n(passing, order, n).select(*cols, total.alias("total_count"))
 
 
 def community_favorites(master: DataFrame, gap: float = settings.GAP_THRESHOLD,

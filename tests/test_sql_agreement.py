@@ -5,7 +5,7 @@ import os
 import pytest
 
 from folioscope.operators import duckdb_sql as sql
-from folioscope.plans import analysis_job, bi_job, catalog_job, community_job, master_job
+from folioscope.plans import analysis_job, bi_job, catalog_job, community_job, master_job, profile_job
 from tests import duck
 from tests.conftest import assert_same_rows, data_root
 
@@ -43,6 +43,21 @@ CASES = [
     ("author_rollup", master_job.author_rollup, sql.AUTHOR_ROLLUP_SQL),
     ("publication_year_rollup", catalog_job.publication_year_rollup, sql.PUBLICATION_YEAR_ROLLUP_SQL),
     ("isbn_bridge_community", community_job.isbn_bridge_community, sql.ISBN_BRIDGE_COMMUNITY_SQL),
+    ("isbn_bridge_master", master_job.isbn_bridge_master, sql.ISBN_BRIDGE_MASTER_SQL),
+    ("isbn_coverage", master_job.isbn_coverage, sql.ISBN_COVERAGE_SQL),
+    ("analysis_reports", analysis_job.analysis_reports, sql.ANALYSIS_REPORTS_SQL),
+    ("bi_export", bi_job.bi_export, sql.BI_EXPORT_SQL),
+    ("bi_summary", bi_job.bi_summary, sql.BI_SUMMARY_SQL),
+    ("publisher_performance", bi_job.publisher_performance, sql.PUBLISHER_PERFORMANCE_SQL),
+    ("publisher_category_engagement", bi_job.publisher_category_engagement, sql.PUBLISHER_CATEGORY_ENGAGEMENT_SQL),
+    ("rating_scatter", bi_job.rating_scatter, sql.RATING_SCATTER_SQL),
+    ("hidden_gem_table", bi_job.hidden_gem_table, sql.HIDDEN_GEM_TABLE_SQL),
+    ("hidden_gem_threshold_grid", master_job.hidden_gem_threshold_grid, sql.HIDDEN_GEM_THRESHOLD_GRID_SQL),
+    ("catalog_audit", catalog_job.catalog_audit, sql.CATALOG_AUDIT_SQL),
+    ("community_audit", community_job.community_audit, sql.COMMUNITY_AUDIT_SQL),
+    ("gems_by_age_group", master_job.gems_by_age_group, sql.GEMS_BY_AGE_GROUP_SQL),
+    ("profile_inputs", profile_job.profile_inputs, sql.PROFILE_INPUTS_SQL),
+    ("null_counts", profile_job.null_counts, sql.NULL_COUNTS_SQL),
 ]
 
 
