@@ -156,3 +156,22 @@ def test_null_counts_listing(spark, data_dir):
     shape = {r["table_name"]: r for r in profile_job.profile_shape(spark, data_dir).collect()}
     assert shape["catalog_books"]["columns"].startswith("book_id:bigint, title:string")
     assert shape["reader_ratings"]["column_count"] == 5
+
+
+def test_written_job_outputs_equal_lazy_plans(spark, data_dir):
+    import tempfile
+
+    from folioscope.plans.catalog_job import run_catalog_job
+    from folioscope.plans.community_job import run_community_job
+    from tests.conftest import assert_same_rows
+
+    out = tempfile.mkdtemp(prefix="folioscope-jobs-")
+    cat = run_catalog_job(spark, data_dir, out)
+    raw = tables.catalog(spark, data_dir)
+    assert_same_rows(cat["books"].collect(), catalog.clean_catalog(raw).collect())
+    assert_same_rows(cat["catalog_rejects"].collect(), catalog.catalog_rejects(raw).collect())
+    com = run_community_job(spark, data_dir, out)
+    r = tables.ratings(spark, data_dir)
+    assert_same_rows(com["community_ratings"].collect(), community.community_ratings(r).collect())
+    assert_same_rows(com["demographic_ratings"].collect(), community_job.demographic(spark, data_dir).collect())
+    assert_same_rows(com["community_audit"].collect(), community_job.community_audit(spark, data_dir).collect())
