@@ -487,3 +487,46 @@ NULL_COUNTS_SQL = "SELECT * FROM (" + "\nUNION ALL ".join(
        100.0 * count(*) FILTER (WHERE {_missing(c, ty)}) / count(*) AS missing_percent FROM {t}"""
     for t, c, ty in _raw_columns()
 ) + ") WHERE missing_count > 0"
+
+
+TOP_UK_PUBLISHERS_SQL = f"SELECT * FROM ({UK_PUBLISHER_PERFORMANCE_SQL}) WHERE rank <= 10"
+
+APPROX_READERS_PER_BOOK_SQL = f"""WITH {EXPLICIT_CTE}
+SELECT isbn_clean AS isbn, CAST(count(DISTINCT user_id) AS DOUBLE) AS approx_readers
+FROM explicit WHERE user_id IS NOT NULL GROUP BY isbn_clean"""
+
+APPROX_TOP_ISBNS_SQL = f"""WITH {EXPLICIT_CTE},
+c AS (SELECT isbn_clean AS isbn, CAST(count(*) AS DOUBLE) AS est_count FROM explicit GROUP BY 1)
+SELECT row_number() OVER (ORDER BY est_count DESC, isbn) AS rank, isbn, est_count
+FROM c ORDER BY est_count DESC, isbn LIMIT 20"""
+
+PROFILE_SHAPE_SQL = "\nUNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS row_count, CAST({len(cols)} AS BIGINT) AS column_count, "
+    f"'{', '.join(cols)}' AS columns FROM {t}"
+    for t, cols in (
+        (t, [f"{c}:{ty}" for tt, c, ty in _raw_columns() if tt == t])
+        for t in ("catalog_books", "exchange_books", "reader_profiles", "reader_ratings")
+    )
+)
+
+
+def _describe(source: str, column: str, expr: str, table: str) -> str:
+    return f"""SELECT '{source}' AS source, '{column}' AS column_name, count(v) AS count, avg(v) AS mean,
+       stddev_samp(v) AS stddev, min(v) AS min, quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50,
+       quantile_cont(v, 0.75) AS p75, max(v) AS max FROM (SELECT CAST({expr} AS DOUBLE) AS v FROM {table})"""
+
+
+DESCRIBE_NUMERIC_SQL = f"WITH {COMMUNITY_CTES}\n" + "\nUNION ALL ".join(
+    [_describe("catalog", c, num(c), "catalog_books")
+     for c in ("average_rating", "num_pages", "ratings_count", "text_reviews_count")]
+    + [_describe("profiles", "age", num("age"), "reader_profiles")]
+    + [_describe("community", c, c, "community")
+       for c in ("bc_rating_avg", "bc_rating_count", "bc_rating_stddev", "bc_rating_median", "bc_rating_normalized")]
+)
+
+
+PUBLISH_TABLES_SQL = f"""WITH {CATALOG_CTES}, {COMMUNITY_CTES.strip()}, {USERS_CTE.strip()}, {ENRICH_CTES.strip()}
+SELECT 'books' AS table_name, (SELECT count(*) FROM books) AS row_count
+UNION ALL SELECT 'community_ratings', (SELECT count(*) FROM community)
+UNION ALL SELECT 'users', (SELECT count(*) FROM users_c)
+UNION ALL SELECT 'demographic_ratings', (SELECT count(*) FROM demographic)"""

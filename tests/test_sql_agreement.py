@@ -5,7 +5,9 @@ import os
 import pytest
 
 from folioscope.operators import duckdb_sql as sql
-from folioscope.plans import analysis_job, bi_job, catalog_job, community_job, master_job, profile_job
+from folioscope.plans import (
+    analysis_job, bi_job, catalog_job, community_job, incremental_job, master_job, pipeline, profile_job,
+)
 from tests import duck
 from tests.conftest import assert_same_rows, data_root
 
@@ -58,6 +60,14 @@ CASES = [
     ("gems_by_age_group", master_job.gems_by_age_group, sql.GEMS_BY_AGE_GROUP_SQL),
     ("profile_inputs", profile_job.profile_inputs, sql.PROFILE_INPUTS_SQL),
     ("null_counts", profile_job.null_counts, sql.NULL_COUNTS_SQL),
+    ("top_uk_publishers", master_job.top_uk_publishers, sql.TOP_UK_PUBLISHERS_SQL),
+    ("approx_readers_per_book", community_job.approx_readers_per_book, sql.APPROX_READERS_PER_BOOK_SQL),
+    ("approx_top_isbns", community_job.approx_top_isbns, sql.APPROX_TOP_ISBNS_SQL),
+    ("profile_shape", profile_job.profile_shape, sql.PROFILE_SHAPE_SQL),
+    ("describe_numeric", profile_job.describe_numeric, sql.DESCRIBE_NUMERIC_SQL),
+    ("publish_tables", pipeline.publish_tables, sql.PUBLISH_TABLES_SQL),
+    ("write_report_csv", pipeline.write_report_csv, sql.BUILD_MASTER_SQL),
+    ("incremental_community_refresh", incremental_job.incremental_community_refresh, sql.CLEAN_COMMUNITY_SQL),
 ]
 
 
