@@ -57,6 +57,28 @@ def _prefix(grams: DataFrame, freq: DataFrame, key: str) -> DataFrame:
     )
 
 
+def max_edits(longest):
+    """Most edits a pair with this longer length can have and still reach
+    the similarity bound: floor(0.15 * longest), in integer arithmetic."""
+    pct = round((1 - MIN_SIMILARITY) * 100)
+    return F.floor(longest * pct / 100).cast("int")
+
+
+def bounded_levenshtein(left: str, right: str, tau, bands: int = 12):
+    """Edit distance when it is at most ``tau``, else -1.
+
+    Spark's thresholded Levenshtein runs in a band around the diagonal and
+    stops as soon as the threshold is exceeded, which is much cheaper for
+    the many candidate pairs that are far apart. Thresholds are literals,
+    so each pair uses the smallest power-of-two band at or above its own
+    ``tau`` and the result is then checked against ``tau``."""
+    expr = F.when(tau <= 0, F.levenshtein(left, right, 0))
+    for b in range(bands):
+        expr = expr.when(tau <= 2 ** b, F.levenshtein(left, right, 2 ** b))
+    d = expr.otherwise(F.levenshtein(left, right))
+    return F.when((d >= 0) & (d <= tau), d).otherwise(F.lit(-1))
+
+
 def title_matches(catalog_side: DataFrame, exchange_side: DataFrame) -> DataFrame:
     """Best exchange candidate per distinct catalog (author, title).
 
@@ -100,10 +122,13 @@ def title_matches(catalog_side: DataFrame, exchange_side: DataFrame) -> DataFram
         .join(ex.select("eid", F.col("tn").alias("etn"), "best"), "eid")
     )
     longest = F.greatest(F.length("ctn"), F.length("etn"))
-    scored = texts.withColumn(
-        "similarity",
-        F.when(longest == 0, F.lit(1.0)).otherwise(1.0 - F.levenshtein("ctn", "etn") / longest),
-    ).where(F.col("similarity") >= MIN_SIMILARITY)
+    distance = bounded_levenshtein("ctn", "etn", max_edits(longest))
+    scored = (
+        texts.withColumn("_d", distance)
+        .where(F.col("_d") >= 0)
+        .withColumn("similarity", F.when(longest == 0, F.lit(1.0)).otherwise(1.0 - F.col("_d") / longest))
+        .where(F.col("similarity") >= MIN_SIMILARITY)
+    )
     return scored.groupBy("author", "ctn").agg(
         F.min(
             F.struct(
