@@ -37,3 +37,15 @@ def test_dedup_uses_group_limit_before_shuffle(spark, d):
 
     text = plan_text(catalog_job.books(spark, d))
     assert "WindowGroupLimit" in text
+
+
+def test_no_nested_loop_or_cartesian_joins(spark, d):
+    from folioscope.plans import bi_job, catalog_job
+
+    for df in (master_job.community_favorites(spark, d), master_job.catalog_favorites(spark, d),
+               master_job.isbn_coverage(spark, d), master_job.hidden_gem_threshold_grid(spark, d),
+               community_job.enriched(spark, d), catalog_job.catalog_audit(spark, d),
+               bi_job.gems_by_publisher(spark, d)):
+        df.collect()
+        text = plan_text(df)
+        assert "BroadcastNestedLoopJoin" not in text and "CartesianProduct" not in text
