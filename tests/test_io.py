@@ -4,7 +4,6 @@ import os
 import tempfile
 
 import pytest
-from pyspark.sql import functions as F
 
 from folioscope.plans import master_job, pipeline
 from folioscope.schemas import MASTER

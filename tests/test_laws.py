@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from folioscope.operators import catalog, community, profiling, reports
+from folioscope.operators import catalog, community, reports
 from folioscope.operators.quantiles import exact_quantiles
 from folioscope.operators.ranking import global_rank
 from folioscope.plans import catalog_job, community_job, master_job, profile_job
