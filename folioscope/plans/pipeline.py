@@ -26,7 +26,7 @@ from folioscope.plans.profile_job import raw_tables
 from folioscope.schemas import STAGE_SCHEMAS
 from folioscope.sources import tables
 from folioscope.sources.delimited import read_csv, write_csv
-from folioscope.sources.stage import publish_tables as _publish, read_stage, stage_path, write_stage
+from folioscope.sources.stage import publish_tables as _publish, read_stage, row_counts, stage_path, write_stage
 from folioscope.sources.workspace import new_run_dir
 
 OUTPUTS = (
@@ -70,7 +70,8 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
         except Exception as exc:
             _remove_own_folder(spark, attempt)
             raise StageFailed(name, exc) from exc
-    rows = [(n, stage_path(attempt, n), spark.read.parquet(stage_path(attempt, n)).count()) for n in OUTPUTS]
+    counts = {r["table_name"]: r["row_count"] for r in row_counts(spark, attempt, OUTPUTS).collect()}
+    rows = [(n, stage_path(attempt, n), counts[n]) for n in OUTPUTS]
     manifest = spark.createDataFrame(rows, "output_name string, path string, row_count bigint")
     manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/manifest")
     return spark.read.parquet(f"{out_dir.rstrip('/')}/manifest").select("output_name", "row_count")
