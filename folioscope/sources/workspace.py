@@ -9,7 +9,7 @@ beside the session's warehouse directory is used.
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _FALLBACK = "_folioscope_work"
 
@@ -38,3 +38,13 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     Every run gets its own folder, so nothing written by an earlier run is
     overwritten or removed."""
     return f"{shared_root(spark)}/folioscope/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a fresh shared folder and read back.
+
+    Cuts the lineage as a checkpoint does, so that later failures repeat only
+    later work, but in compressed columns of which each reader takes its own."""
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
