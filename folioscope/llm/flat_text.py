@@ -12,6 +12,9 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 BLOCK_BYTES, TABLE_BYTES = 1 << 20, 48 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -38,6 +41,31 @@ def row_blocks(offsets: np.ndarray, limit: int = BLOCK_BYTES):
         first = end
 
 
+def squeezed(rows: DataFrame, text: str = "text") -> DataFrame:
+    """``rows`` with their texts compressed one by one, for shuffles that would
+    otherwise move them whole. Null stays null."""
+    names, at = rows.columns, rows.columns.index(text)
+    schema = StructType([StructField(f.name, BinaryType() if f.name == text else f.dataType) for f in rows.schema])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=1).compress
+        for batch in batches:
+            data, offsets = text_bytes(batch.column(at))
+            valid = batch.column(at).is_valid().to_pylist()
+            packed = [pack(data[a:b]) if v else None for a, b, v in zip(offsets[:-1], offsets[1:], valid)]
+            columns = batch.columns
+            columns[at] = pa.array(packed, pa.binary())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return rows.mapInArrow(run, schema)
+
+
+def expanded(column) -> pa.Array:
+    """The texts of a squeezed column."""
+    unpack = zstandard.ZstdDecompressor().decompress
+    return pa.array([None if x is None else unpack(x) for x in column.to_pylist()], pa.large_binary()).cast(pa.large_string())
+
+
 def group_tables(batches: Iterator[pa.RecordBatch], key: str, row_bytes: int) -> Iterator[pa.Table]:
     """Tables of whole groups from batches sorted by ``key``. Groups come
     together until their rows, at ``row_bytes`` each, reach ``TABLE_BYTES``."""

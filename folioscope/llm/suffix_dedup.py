@@ -32,8 +32,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.llm.flat_text import BLOCK_BYTES, SliceHashes, group_tables, mix, ranges, row_blocks, text_bytes
-from folioscope.sources.workspace import ensure_checkpoint_dir
+from folioscope.llm.flat_text import (
+    BLOCK_BYTES, SliceHashes, expanded, group_tables, mix, ranges, row_blocks, squeezed, text_bytes,
+)
+from folioscope.sources.workspace import materialize
 
 LENGTH, GRAM = 200, 32
 MOST_STRETCHES = 200_000
@@ -198,29 +200,45 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, later: bool = False, m
     Rows equal in id and text then count as one occurrence.
     """
     gram = min(GRAM, max(4, length // 4))
-    ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.hash("text").alias("copy"), F.coalesce("text", F.lit("")).alias("text"))
     found = anchored(texts, length, gram)
     again = found.select("anchor").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
-    found = found.join(again, "anchor").checkpoint()
+    found = materialize(found.join(again, "anchor"), "anchors")
     first = F.min(F.struct("doc_id", "copy", "start")).alias("first")
-    kinds = found.groupBy("anchor", "stretch", "left", "windows").agg(F.count("*").alias("n"), first).checkpoint()
+    kinds = materialize(found.groupBy("anchor", "stretch", "left", "windows").agg(F.count("*").alias("n"), first), "stretches")
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
-    contexts = kinds.join(mixed, "anchor").select("anchor", "stretch", "left", "windows", "kinds", "first.*").join(
-        texts, ["doc_id", "copy"]
-    ).withColumn("context", F.substring(F.col("text").cast("binary"), F.col("start") + 1, F.col("windows") + length - 1)).drop("text").checkpoint()
+    contexts = materialize(with_context(kinds.join(mixed, "anchor"), texts, length), "contexts")
     shared = transformed(contexts.where(F.col("kinds") <= most), length, gram, later).unionByName(
         hashed(contexts.where(F.col("kinds") > most), length, later))
-    span = lambda low, high: F.struct((F.col("start") + low).alias("begin"), (F.col("start") + high + (length - 1)).alias("end"))
-    often = kinds.where("n > 1").select("anchor", "stretch", "first")
-    whole = found.join(often, ["anchor", "stretch"])
-    owners = found
+    repeated = shared.withColumn("first", F.lit(None).cast(kinds.schema["first"].dataType)).unionByName(
+        kinds.where("n > 1").select("anchor", "stretch", F.lit(0).alias("low"), F.col("windows").alias("high"), "first"))
+    spans = found.join(repeated, ["anchor", "stretch"])
     if later:
-        here = F.struct("doc_id", "copy", "start")
-        whole = whole.where(here != F.col("first"))
-    spans = whole.select("doc_id", "copy", span(F.lit(0), F.col("windows")).alias("span")).unionByName(
-        owners.join(shared, ["anchor", "stretch"]).select("doc_id", "copy", span(F.col("low"), F.col("high")).alias("span")))
-    return spans.groupBy("doc_id", "copy").agg(F.collect_set("span").alias("spans"))
+        spans = spans.where(F.col("first").isNull() | (F.struct("doc_id", "copy", "start") != F.col("first")))
+    span = F.struct((F.col("start") + F.col("low")).alias("begin"), (F.col("start") + F.col("high") + (length - 1)).alias("end"))
+    return spans.groupBy("doc_id", "copy").agg(F.collect_set(span).alias("spans"))
+
+
+def with_context(kinds: DataFrame, texts: DataFrame, length: int) -> DataFrame:
+    """Adds the text of each stretch, taken from where it occurs first."""
+    names = ["anchor", "stretch", "left", "windows", "kinds", "start"]
+    asked = kinds.select(*names[:-1], "first.*").groupBy("doc_id", "copy").agg(F.collect_list(F.struct(*names)).alias("asked"))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1)
+                data, _ = text_bytes(expanded(row.column(2)))
+                fields = row.column(3).flatten()
+                start, windows = (fields.field(n).to_numpy() for n in ("start", "windows"))
+                parts = [data[a:a + w + length - 1].tobytes() for a, w in zip(start, windows)]
+                same = [pa.repeat(row.column(c)[0], len(parts)) for c in (0, 1)]
+                yield pa.RecordBatch.from_arrays(
+                    [*same, *(fields.field(n) for n in names), pa.array(parts, pa.binary())], names=["doc_id", "copy", *names, "context"])
+
+    schema = "doc_id bigint, copy int, anchor bigint, stretch bigint, left int, windows int, kinds bigint, start int, context binary"
+    joined = squeezed(texts).join(asked, ["doc_id", "copy"])
+    return joined.select("doc_id", "copy", "text", "asked").mapInArrow(run, schema)
 
 
 def union(spans: np.ndarray) -> np.ndarray:
@@ -248,12 +266,15 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, later: bool = False, m
     ``characters``, cut characters go whole, so that the rest is still UTF-8."""
     results = ["kept", "n_bytes", "n_removed", "n_spans"]
     names = [c for c in docs.columns if c not in (*results, "copy", "spans")]
-    rows = docs.select(*names, F.hash("text").alias("copy")).join(
+    rows = squeezed(docs.select(*names, F.hash("text").alias("copy"))).join(
         repeated_spans(docs, length, later, most), ["doc_id", "copy"], "left").select(*names, "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column(names.index("text")))
+            columns, at = batch.columns[:-1], names.index("text")
+            texts = expanded(columns[at])
+            columns[at] = texts.cast(pa.string())
+            data, offsets = text_bytes(texts)
             kept, removed, counts = [], [], []
             spans = batch.column(len(names))
             ends = np.concatenate(([0], np.cumsum(spans.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))))
@@ -273,7 +294,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, later: bool = False, m
                 removed.append(int((cut[:, 1] - cut[:, 0]).sum()))
                 counts.append(len(cut))
             yield pa.RecordBatch.from_arrays([
-                *batch.columns[:-1], pa.array(kept, pa.binary()), pa.array(np.diff(offsets)),
+                *columns, pa.array(kept, pa.binary()), pa.array(np.diff(offsets)),
                 pa.array(removed, pa.int64()), pa.array(counts, pa.int64())], names=[*names, *results])
 
     added = {"kept": F.lit(b""), "n_bytes": F.lit(0).cast("bigint"), "n_removed": F.lit(0).cast("bigint"), "n_spans": F.lit(0).cast("bigint")}
