@@ -26,9 +26,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.llm.flat_text import SliceHashes, group_tables, mix, ranges, row_blocks, text_bytes
+from folioscope.llm.flat_text import SliceHashes, expanded, group_tables, mix, ranges, row_blocks, squeezed, text_bytes
 from folioscope.operators.components import connected_components
-from folioscope.sources.workspace import ensure_checkpoint_dir
+from folioscope.sources.workspace import ensure_checkpoint_dir, materialize
 
 GROUPS, FAN_OUT = 128, 8
 BUCKETS, HEAVY_PER_TASK, HEAVY = 1 << 20, 2048, 16384
@@ -198,7 +198,7 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     """The pairs whose sets are alike enough; ``texts`` has each node's text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            (left, left_at), (right, right_at) = (text_bytes(batch.column(i)) for i in (2, 3))
+            (left, left_at), (right, right_at) = (text_bytes(expanded(batch.column(i))) for i in (2, 3))
             for first, end in row_blocks(left_at + right_at - left_at[0] - right_at[0]):
                 a, a_n = shingle_sets(left, left_at[first:end + 1], words)
                 b, b_n = shingle_sets(right, right_at[first:end + 1], words)
@@ -226,23 +226,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     """
     ensure_checkpoint_dir(docs.sparkSession)
     texts = docs.select("doc_id", F.hash("text").alias("copy"), F.coalesce("text", F.lit("")).alias("text"))
-    signed = signatures(texts, words).checkpoint()
+    signed = materialize(signatures(texts, words), "signatures")
     rows = signed.where("node is not null")
     heavy = signed.where("buckets is not null").select(F.explode(F.arrays_zip("buckets", "counts")).alias("x")).groupBy("x.buckets").agg(
         F.sum("x.counts").alias("n")).orderBy(F.desc("n"), "buckets").limit(HEAVY).toPandas()
     common = np.zeros(BUCKETS, np.int8)
     common[heavy["buckets"].to_numpy(np.int64)] = 1
 
-    again = prefixes(texts, common, words, percent).distinct()
+    again = prefixes(texts, common, words, percent).repartition("shingle").distinct()
     shared = again.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
-    blocks = again.join(shared, "shingle").checkpoint()
+    blocks = materialize(again.join(shared, "shingle"), "blocks")
     nodes = rows.where("n > 0").groupBy("node").agg(
         F.min(F.struct("doc_id", "copy")).alias("first"), F.first("n").alias("n"), F.first("point").alias("point"))
-    nodes = nodes.join(blocks.select("node").distinct(), "node").checkpoint()
+    nodes = materialize(nodes.join(blocks.select("node").distinct(), "node"), "nodes")
 
     pairs = block_pairs(blocks.join(nodes, "node").withColumn("label", F.col("node")), percent, True).checkpoint()
     asked = nodes.select("node", "first.*")
-    kept = asked.join(texts, ["doc_id", "copy"]).select("node", "text").dropDuplicates(["node"]).checkpoint()
+    kept = squeezed(texts).join(asked, ["doc_id", "copy"]).select("node", "text")
+    kept = materialize(kept.dropDuplicates(["node"]), "texts")
     links = verified(pairs, kept, words, percent).checkpoint()
     labels = connected_components(links).withColumnRenamed("node", "linked")
     labelled = blocks.join(labels, F.col("node") == F.col("linked"), "left").select("shingle", "node", F.coalesce("label", "node").alias("label"))
