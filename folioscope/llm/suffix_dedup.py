@@ -309,10 +309,13 @@ def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 
 def keep_first_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Documents without passages that an earlier place already has; ``n_chars``
-    follows the text where there is such a column."""
-    cut = remove_repeats(docs, length, later=True, characters=True)
-    text = F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("text"))
-    cut = cut.withColumn("text", text)
-    if "n_chars" in docs.columns:
-        cut = cut.withColumn("n_chars", F.when(F.col("n_removed") > 0, F.length("text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return cut.select(docs.columns)
+    follows the text where there is such a column. Documents without an id come
+    first and stay whole."""
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    cut = remove_repeats(docs.select("doc_id", "text", others), length, later=True, characters=True)
+    changed = F.col("n_removed") > 0
+    text = F.when(changed, F.col("kept").cast("string")).otherwise(F.col("text"))
+    columns = {c: F.col("row").getField(c) for c in docs.columns if c != "text"} | {"text": text}
+    if "n_chars" in columns:
+        columns["n_chars"] = F.when(changed, F.length(text)).otherwise(columns["n_chars"]).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(columns[c].alias(c) for c in docs.columns))
