@@ -2,31 +2,26 @@
 
 A row is late when ``rated_at`` is missing or it arrived more than seven
 days after it was rated; late rows go to a side table. On-time explicit
-ratings are counted per (UTC day of ``rated_at``, ISBN) in the state
-store. The watermark on ``rated_at`` trails by the lateness limit, which
-is safe because the stream is read in arrival order: any row older than
-the watermark is late by definition, so no on-time row is dropped, while
-state for finished days is released.
+ratings are counted per (UTC day of ``rated_at``, ISBN).
 
-Each micro-batch upserts the changed (day, ISBN) totals into a table
-partitioned by day, rewriting only the days that changed.
+Each micro-batch writes its own counts and sums, in a folder named by the
+batch, and reading adds them up. So rows count whatever their order of
+arrival, no state is kept, and a replayed batch replaces itself.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, DoubleType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType
 
 from folioscope.operators.community import explicit_ratings
-from folioscope.sources.workspace import ensure_checkpoint_dir
 from folioscope.streaming.community_stream import rating_stream
 from folioscope.streaming.state_tables import read_keyed
 
 LATE_AFTER = "7 days"
-WATERMARK_DELAY = "8 days"
 
-DAILY = StructType([
+DELTAS = StructType([
     StructField("activity_date", DateType()), StructField("isbn", StringType()),
-    StructField("rating_count", LongType()), StructField("avg_rating", DoubleType()),
+    StructField("rating_count", LongType()), StructField("rating_sum", LongType()),
 ])
 
 
@@ -40,7 +35,6 @@ def run_daily_activity_stream(spark: SparkSession, source_dir: str, work_dir: st
                               files_per_batch: int = 1) -> DataFrame:
     """Process every rating file now in ``source_dir`` and return the daily
     activity table; late rows are appended to ``late_ratings``."""
-    ensure_checkpoint_dir(spark)
     daily_path = f"{work_dir}/daily_rating_activity"
     late_path = f"{work_dir}/late_ratings"
     stream = rating_stream(spark, source_dir, files_per_batch)
@@ -54,43 +48,22 @@ def run_daily_activity_stream(spark: SparkSession, source_dir: str, work_dir: st
         .start()
     )
 
-    on_time = explicit_ratings(stream.where(~is_late())).withWatermark("rated_at", WATERMARK_DELAY)
-    cells = on_time.groupBy(
-        F.window("rated_at", "1 day").alias("day"), F.col("isbn_clean").alias("isbn")
-    ).agg(F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum"))
+    on_time = explicit_ratings(stream.where(~is_late()))
 
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        changed = batch.select(
-            F.date_from_unix_date(F.floor(F.unix_seconds(F.col("day.start")) / 86400).cast("int")).alias(
-                "activity_date"
-            ),
-            "isbn", "rating_count",
-            (F.col("rating_sum") / F.col("rating_count")).alias("avg_rating"),
-        ).persist()
-        days = changed.select("activity_date").distinct()
-        old = read_keyed(batch.sparkSession, daily_path, DAILY).join(
-            F.broadcast(days), "activity_date", "left_semi"
-        )
-        merged = (
-            old.join(changed.select("activity_date", "isbn"), ["activity_date", "isbn"], "left_anti")
-            .unionByName(changed)
-            .checkpoint(eager=True)
-        )
-        (
-            merged.repartition("activity_date").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("activity_date")
-            .parquet(daily_path)
-        )
-        changed.unpersist()
+    def count(batch: DataFrame, batch_id: int) -> None:
+        day = F.date_from_unix_date(F.floor(F.unix_seconds("rated_at") / 86400).cast("int"))
+        cells = batch.groupBy(day.alias("activity_date"), F.col("isbn_clean").alias("isbn")).agg(
+            F.count(F.lit(1)).alias("rating_count"), F.sum("rating").alias("rating_sum"))
+        cells.write.mode("overwrite").parquet(f"{daily_path}/batch_id={batch_id}")
 
     query = (
-        cells.writeStream.outputMode("update")
-        .foreachBatch(apply)
+        on_time.writeStream.foreachBatch(count)
         .option("checkpointLocation", f"{work_dir}/_daily_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
     late_query.awaitTermination()
-    return read_keyed(spark, daily_path, DAILY).select(*DAILY.names)
+    deltas = read_keyed(spark, daily_path, DELTAS)
+    return deltas.groupBy("activity_date", "isbn").agg(
+        F.sum("rating_count").alias("rating_count"), (F.sum("rating_sum") / F.sum("rating_count")).alias("avg_rating"))

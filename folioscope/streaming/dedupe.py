@@ -1,32 +1,43 @@
 """Drop re-sent duplicate rating rows from the rating stream.
 
-A re-sent row repeats every column, including ``received_at``, so the
-duplicate check keys on all five columns and uses ``received_at`` as event
-time: with the stream read in arrival order, a copy can only arrive at the
-same point of time as its original, and state for older arrival times is
-released as the watermark passes. The file sink's commit log makes the
-output exactly-once across restarts.
+A re-sent row repeats every column, including ``received_at``. Each micro-batch
+is therefore compared with the stored rows received on the same days, however
+late or out of order it comes. A batch writes to a folder of its own, so a
+replayed batch replaces itself.
 """
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StructField, StructType
 
 from folioscope.sources.tables import RATINGS_SCHEMA
 from folioscope.streaming.community_stream import rating_stream
+from folioscope.streaming.state_tables import read_keyed
 
 KEY = ["user_id", "isbn", "rating", "rated_at", "received_at"]
 
 
 def run_dedupe_stream(spark: SparkSession, source_dir: str, work_dir: str,
-                      files_per_batch: int = 1, slack: str = "1 hour") -> DataFrame:
+                      files_per_batch: int = 1) -> DataFrame:
     """Append first copies of each distinct row to ``clean_ratings`` and return it."""
     out = f"{work_dir}/clean_ratings"
-    firsts = rating_stream(spark, source_dir, files_per_batch).withWatermark("received_at", slack).dropDuplicates(KEY)
+    stored_schema = StructType([*RATINGS_SCHEMA, StructField("batch_id", LongType()), StructField("received_day", DateType())])
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        new = batch.distinct().withColumn("received_day", F.to_date("received_at")).alias("new")
+        stored = read_keyed(batch.sparkSession, out, stored_schema).where(F.col("batch_id") < batch_id).alias("old")
+        same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("received_day", *KEY)]
+        first = new.join(stored, reduce(and_, same), "left_anti")
+        first.write.mode("overwrite").partitionBy("received_day").parquet(f"{out}/batch_id={batch_id}")
+
     query = (
-        firsts.writeStream.format("parquet")
-        .option("path", out)
+        rating_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(add)
         .option("checkpointLocation", f"{work_dir}/_dedupe_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema(RATINGS_SCHEMA).parquet(out)
+    return read_keyed(spark, out, stored_schema).select(*RATINGS_SCHEMA.names)

@@ -85,3 +85,24 @@ def test_incremental_master_equals_rebuild(spark):
     d = os.path.join(data_root(), "sf0.01")
     got = incremental_job.incremental_master_refresh(spark, d).collect()
     assert_same_rows(got, master_job.master(spark, d).collect())
+
+
+def rating(user, rated, received, isbn="0306406152"):
+    """One explicit rating, made up for the test."""
+    return user, isbn, 8, rated, received
+
+
+def test_streams_keep_rows_whatever_their_order(spark):
+    utc = dt.timezone.utc
+    day = lambda *d: dt.datetime(*d, tzinfo=utc)
+    batches = [
+        [rating(1, day(2030, 1, 1), day(2024, 1, 2)), rating(2, day(2024, 1, 1), day(2024, 1, 2))],
+        [rating(3, day(2024, 1, 1), day(2024, 1, 3)), rating(4, day(2023, 12, 30), day(2024, 1, 1))],
+        [rating(2, day(2024, 1, 1), day(2024, 1, 2)), rating(5, day(2023, 12, 30), day(2023, 12, 31))],
+    ]
+    src, works = tempfile.mkdtemp(prefix="folioscope-order-"), [tempfile.mkdtemp(prefix="folioscope-work-") for _ in range(2)]
+    for rows in batches:  # each call finds the files that came since the last one
+        spark.createDataFrame(rows, tables.RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(src)
+        daily, firsts = run_daily_activity_stream(spark, src, works[0]), run_dedupe_stream(spark, src, works[1])
+    assert sum(r.rating_count for r in daily.collect()) == 6
+    assert sorted(r.user_id for r in firsts.collect()) == [1, 2, 3, 4, 5]
