@@ -1,14 +1,10 @@
 """Duplicate clusters of catalog lines: connected components over shared
 identifiers.
 
-Lines and identifiers form a bipartite graph (a line links to its cleaned
-ISBN-10, cleaned ISBN-13, book key and the stems of both ISBNs). Components
-are found by min-label propagation: every identifier takes the smallest
-label among its lines, every line the smallest label among its
-identifiers, until nothing changes. Both steps are grouped minimums with
-map-side combining, so an identifier shared by a large share of lines does
-not land in one task; each round's labels are checkpointed to keep the plan
-short and the job restartable.
+A line links to its cleaned ISBN-10, cleaned ISBN-13, book key and the stems of
+both ISBNs. Every identifier then links its lines to the smallest of them, by a
+grouped minimum with map-side combining, so an identifier shared by a large
+share of lines does not land in one task.
 """
 
 from pyspark.sql import DataFrame
@@ -16,7 +12,7 @@ from pyspark.sql import functions as F
 
 from folioscope.functions import isbn_stem
 from folioscope.operators.catalog import catalog_keys
-from folioscope.sources.workspace import ensure_checkpoint_dir
+from folioscope.operators.components import connected_components
 
 
 def identifier_edges(keys: DataFrame) -> DataFrame:
@@ -36,34 +32,18 @@ def identifier_edges(keys: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame, node: str = "book_id", token: str = "token",
-                         max_rounds: int = 100) -> DataFrame:
+def linked_lines(edges: DataFrame, node: str = "book_id", token: str = "token") -> DataFrame:
     """(node, label) where label is the smallest node of its component."""
-    spark = edges.sparkSession
-    ensure_checkpoint_dir(spark)
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        token_label = edges.join(labels, node).groupBy(token).agg(F.min("label").alias("tlabel"))
-        new = (
-            edges.join(token_label, token)
-            .groupBy(node)
-            .agg(F.min("tlabel").alias("label"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            new.alias("n").join(labels.alias("o"), node).where(F.col("n.label") != F.col("o.label")).limit(1).count()
-        )
-        labels = new
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+    least = edges.groupBy(token).agg(F.min(node).alias("least"))
+    pairs = edges.join(least, token).select(F.col(node).alias("a"), F.col("least").alias("b"))
+    labels = connected_components(pairs).withColumnRenamed("node", node)
+    return edges.select(node).distinct().join(labels, node, "left").select(node, F.coalesce("label", node).alias("label"))
 
 
 def catalog_duplicate_clusters(raw: DataFrame) -> DataFrame:
     """Per keyed catalog line: cluster_id (smallest book_id of its cluster)
     and cluster_size."""
-    labels = connected_components(identifier_edges(catalog_keys(raw)))
+    labels = linked_lines(identifier_edges(catalog_keys(raw)))
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "book_id", F.col("label").alias("cluster_id"), "cluster_size"

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from folioscope.functions import first_author, norm_text
-from folioscope.operators.clusters import catalog_duplicate_clusters, connected_components
+from folioscope.operators.clusters import catalog_duplicate_clusters, linked_lines
 from folioscope.operators.community import clean_exchange_books
 from folioscope.operators.fuzzy import fuzzy_title_match
 from folioscope.plans import catalog_job
@@ -94,5 +94,5 @@ def test_clusters_match_union_find(spark, data):
 def test_components_chain(spark):
     edges = spark.createDataFrame([(i, f"t{i // 2}") for i in range(1, 20)] + [(i, f"u{(i + 1) // 2}") for i in range(1, 20)],
                                   "book_id long, token string")
-    labels = {r["book_id"]: r["label"] for r in connected_components(edges).collect()}
+    labels = {r["book_id"]: r["label"] for r in linked_lines(edges).collect()}
     assert set(labels.values()) == {1}
