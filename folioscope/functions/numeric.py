@@ -26,7 +26,11 @@ def num(c) -> Column:
 def to_count(c, default: int = 0) -> Column:
     """Parse text as a whole count: truncated toward zero; ``default`` when
     unparsable or beyond the bigint range."""
-    return F.coalesce(num(c).try_cast("bigint"), F.lit(default).cast("bigint"))
+    s, v = strip(as_col(c).cast("string")), num(c)
+    whole = F.when(F.regexp_like(s, F.lit(r"^[+-]?[0-9]+$")), s.try_cast("bigint"))
+    # as a double, the largest bigint is already one too many
+    other = F.when((v >= -(2.0**63)) & (v < 2.0**63), v).try_cast("bigint")
+    return F.coalesce(whole, other, F.lit(default).cast("bigint"))
 
 
 def null_outside(c, lo: float, hi: float) -> Column:

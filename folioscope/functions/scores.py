@@ -28,7 +28,7 @@ def book_category(rating, reviews, high=settings.HIGH_RATING, low=settings.LOW_R
 
 def engagement_score(rating, reviews) -> Column:
     """Catalog rating times log10(reviews + 1); null when reviews + 1 <= 0."""
-    base = as_col(reviews) + 1
+    base = as_col(reviews).cast("double") + 1
     return F.when(base > 0, as_col(rating) * F.log10(base))
 
 

@@ -126,7 +126,7 @@ def null_counts(tables: dict, tokens=settings.MISSING_TOKENS) -> DataFrame:
                     F.lit(name).alias("table_name"),
                     F.lit(f.name).alias("column_name"),
                     F.col(f"_m{i}").alias("missing_count"),
-                    (F.col(f"_m{i}") * 100.0 / F.col("_rows")).alias("missing_percent"),
+                    F.try_divide(F.col(f"_m{i}") * 100.0, F.col("_rows")).alias("missing_percent"),
                 )
                 for i, f in enumerate(fields)
             ]

@@ -59,7 +59,7 @@ def stats_from_histogram(hist: DataFrame, keys) -> DataFrame:
         *keys,
         "n",
         (F.col("_s").cast("double") / n).alias("mean"),
-        F.when(n > 1, F.sqrt(spread / (n * (n - 1)).cast("double"))).alias("stddev"),
+        F.when(n > 1, F.sqrt(spread / (n.cast("double") * (n - 1)))).alias("stddev"),
         ((F.col("_mlo") + F.col("_mhi")) / 2.0).alias("median"),
         "min",
         "max",

@@ -17,8 +17,7 @@ CUTOFF = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def _split(ratings: DataFrame, cutoff: dt.datetime):
-    ts = F.lit(cutoff.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
-    at_cutoff = F.to_utc_timestamp(ts, "UTC")
+    at_cutoff = F.lit(cutoff)
     # received_at is never null, so the two filters partition the rows.
     return ratings.where(F.col("received_at") < at_cutoff), ratings.where(F.col("received_at") >= at_cutoff)
 

@@ -90,7 +90,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
     df = (
         spark.read.schema(schema)
         .options(header="true", nullValue="", emptyValue=_EMPTY_MARK, mode="FAILFAST",
-                 **_csv_options(sep, encoding, False))
+                 **_csv_options(sep, encoding, True))
         .csv(path)
     )
     return df.select(

@@ -1,5 +1,7 @@
 """Edge cases of the column rules, on small rows built here."""
 
+import random
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -147,3 +149,27 @@ def test_publication_year(spark, raw, year):
                                        (None, None)])
 def test_stem(spark, isbn, stem):
     assert one(spark, isbn_stem, isbn) == stem
+
+
+def test_counts_at_the_edge_of_their_range(spark):
+    from folioscope.functions.numeric import to_count
+    from folioscope.functions.scores import engagement_score
+
+    texts = ["9223372036854775807", "9223372036854775808", "-9223372036854775808", "1e19", "12.7"]
+    rows = spark.createDataFrame([(t,) for t in texts], "t string").select(to_count("t").alias("n"))
+    assert [r.n for r in rows.collect()] == [2**63 - 1, 0, -(2**63), 0, 12]
+    assert rows.select(engagement_score(F.lit(1.0), "n").alias("s")).first().s > 18
+
+
+def test_missing_values_of_an_empty_table(spark):
+    from folioscope.operators.profiling import null_counts
+
+    assert null_counts({"none": spark.createDataFrame([], "a string, b int")}).count() == 0
+
+
+def test_a_long_chain_is_one_cluster(spark):
+    from folioscope.operators.clusters import linked_lines
+
+    edges = [(i, f"t{i + j}") for i in range(1000) for j in (0, 1)]
+    random.Random(1).shuffle(edges)
+    assert {r.label for r in linked_lines(spark.createDataFrame(edges, "book_id long, token string")).collect()} == {0}
