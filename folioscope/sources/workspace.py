@@ -2,9 +2,8 @@
 
 Jobs that materialize stage tables, checkpoints or stream state need a
 folder every executor can reach. On a cluster that is the folder named by
-``spark.checkpoint.dir``; it is read from the session and only set here
-when the session names none (local runs and tests), in which case a folder
-beside the session's warehouse directory is used.
+``spark.checkpoint.dir``, and a session without one is an error. Local runs
+may leave it out and use a folder under the session's warehouse directory.
 """
 
 import uuid
@@ -20,6 +19,8 @@ def shared_root(spark: SparkSession) -> str:
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = f"{warehouse.rstrip('/')}/{_FALLBACK}"
         spark.sparkContext.setCheckpointDir(root)

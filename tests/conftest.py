@@ -20,15 +20,12 @@ def spark():
         .appName("folioscope-tests")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.enabled", "false")
+        .config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="folioscope-tests-"))
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
     )
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        # Tests run on one machine, so a local folder stands in for the
-        # cluster-shared work folder.
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="folioscope-tests-"))
     yield session
 
 
