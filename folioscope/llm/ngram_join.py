@@ -169,7 +169,7 @@ def passing_pairs(block, label, n, points, percent: int) -> tuple[np.ndarray, np
 def block_pairs(rows: DataFrame, percent: int, best_only: bool) -> DataFrame:
     """Distinct pairs ``(a, b)`` of nodes to verify from rows of ``shingle``,
     ``node``, ``label``, ``n`` and ``point``. With ``best_only`` each node is
-    paired with the one of its partners that has most partners itself."""
+    paired once, with the partner that has most partners itself."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in group_tables(batches, "shingle", 4 * GROUPS):
             shingle, node, label, n = (table.column(c).to_numpy() for c in ("shingle", "node", "label", "n"))
@@ -187,11 +187,16 @@ def block_pairs(rows: DataFrame, percent: int, best_only: bool) -> DataFrame:
                 a, b = a[order], b[order]
                 best = (np.diff(a, prepend=-1) != 0) & (rank[b] > rank[a])
                 a, b = a[best], b[best]
-            pairs = np.unique(np.sort(np.stack([node[a], node[b]], 1), 1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(pairs[:, 0]), pa.array(pairs[:, 1])], names=["a", "b"])
+                pairs = np.stack([node[a], node[b], degree[b]], 1)
+            else:
+                pairs = np.unique(np.sort(np.stack([node[a], node[b], np.full(len(a), np.iinfo(np.int64).max)], 1), 1), axis=0)
+            yield pa.RecordBatch.from_arrays([pa.array(column) for column in pairs.T], names=["a", "b", "partners"])
 
     grouped = rows.repartition("shingle").sortWithinPartitions("shingle")
-    return grouped.mapInArrow(run, "a bigint, b bigint").distinct()
+    pairs = grouped.mapInArrow(run, "a bigint, b bigint, partners bigint")
+    if best_only:
+        return pairs.groupBy("a").agg(F.max_by("b", F.struct("partners", "b")).alias("b"))
+    return pairs.select("a", "b").distinct()
 
 
 def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
@@ -248,7 +253,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     labels = connected_components(links).withColumnRenamed("node", "linked")
     labelled = blocks.join(labels, F.col("node") == F.col("linked"), "left").select("shingle", "node", F.coalesce("label", "node").alias("label"))
     apart = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
-    rest = block_pairs(labelled.join(apart, "shingle").join(nodes, "node"), percent, False).join(pairs, ["a", "b"], "left_anti")
+    rest = block_pairs(labelled.join(apart, "shingle").join(nodes, "node"), percent, False).join(
+        pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
     links = links.unionByName(verified(rest, kept, words, percent))
     labels = connected_components(links)
 
@@ -260,7 +266,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
 
 
 def keep_first_of_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, the one of smallest id;
-    of rows that repeat its id, one stays."""
-    first = near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_anti").dropDuplicates(["doc_id"]).select(docs.columns)
+    """One document of each group of near duplicates, the one of smallest id. Of
+    rows with equal ids and texts one stays."""
+    later = near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(later, "doc_id", "left_anti").withColumn("_text_hash", F.xxhash64("text"))
+    return kept.dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns)
