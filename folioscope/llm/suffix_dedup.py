@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -77,8 +78,10 @@ def stretches(data: np.ndarray, offsets: np.ndarray, length: int, gram: int) ->
 
 
 def anchored(docs: DataFrame, length: int, gram: int) -> DataFrame:
-    """The stretches of all documents."""
-    names = ["doc_id", "copy", "start", "windows", "left", "anchor", "stretch"]
+    """The stretches of all documents. One that a text repeats is one row, with
+    its later starts in ``more``, so that a line repeated everywhere is counted
+    before it is shuffled."""
+    names = ["doc_id", "copy", "start", "windows", "left", "anchor", "stretch", "more"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -92,14 +95,25 @@ def anchored(docs: DataFrame, length: int, gram: int) -> DataFrame:
                     ends = np.clip(offsets[first:end + 1], a, b) - a
                     start, windows, left, anchor, stretch = stretches(data[a:b], ends, length, gram)
                     row = np.searchsorted(ends, start, "right") - 1
+                    place = (start + a - offsets[row + first]).astype(np.int32)
+                    order = np.lexsort((place, stretch, anchor, row))
+                    same = np.zeros(len(order), bool)
+                    same[1:] = np.all([x[order[1:]] == x[order[:-1]] for x in (stretch, anchor, row)], axis=0)
+                    begins = np.flatnonzero(~same)
+                    again = np.diff(begins, append=len(order)) - 1
+                    more = pa.ListArray.from_arrays(
+                        pa.array(np.concatenate(([0], np.cumsum(again))).astype(np.int32)), pa.array(place[order[same]]))
+                    once = order[begins]
+                    row, place, windows, left, anchor, stretch = (x[once] for x in (row, place, windows, left, anchor, stretch))
                     taken = pa.array(row + first)
                     yield pa.RecordBatch.from_arrays([
                         batch.column(0).take(taken), batch.column(1).take(taken),
-                        pa.array((start + a - offsets[row + first]).astype(np.int32)), pa.array(windows.astype(np.int32)),
+                        pa.array(place), pa.array(windows.astype(np.int32)),
                         pa.array(left.astype(np.int32)), pa.array(anchor.view(np.int64)), pa.array(stretch.view(np.int64)),
+                        pc.if_else(pa.array(again > 0), more, None),
                     ], names=names)
 
-    return docs.mapInArrow(run, "doc_id bigint, copy int, start int, windows int, left int, anchor bigint, stretch bigint")
+    return docs.mapInArrow(run, "doc_id bigint, copy int, start int, windows int, left int, anchor bigint, stretch bigint, more array<int>")
 
 
 def shared_columns(group, rank, left, windows, data, offsets, length: int, gram: int, later: bool) -> np.ndarray:
@@ -202,21 +216,24 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, later: bool = False, m
     gram = min(GRAM, max(4, length // 4))
     texts = docs.select("doc_id", F.hash("text").alias("copy"), F.coalesce("text", F.lit("")).alias("text"))
     found = anchored(texts, length, gram)
-    again = found.select("anchor").groupBy("anchor").agg(F.count("*").alias("n")).where("n > 1").select("anchor")
+    times = 1 + F.when(F.col("more").isNull(), 0).otherwise(F.size("more"))
+    again = found.groupBy("anchor").agg(F.sum(times).alias("n")).where("n > 1").select("anchor")
     found = materialize(found.join(again, "anchor"), "anchors")
     first = F.min(F.struct("doc_id", "copy", "start")).alias("first")
-    kinds = materialize(found.groupBy("anchor", "stretch", "left", "windows").agg(F.count("*").alias("n"), first), "stretches")
+    kinds = materialize(found.groupBy("anchor", "stretch", "left", "windows").agg(F.sum(times).alias("n"), first), "stretches")
     mixed = kinds.groupBy("anchor").agg(F.count("*").alias("kinds")).where("kinds > 1")
     contexts = materialize(with_context(kinds.join(mixed, "anchor"), texts, length), "contexts")
     shared = transformed(contexts.where(F.col("kinds") <= most), length, gram, later).unionByName(
         hashed(contexts.where(F.col("kinds") > most), length, later))
     repeated = shared.withColumn("first", F.lit(None).cast(kinds.schema["first"].dataType)).unionByName(
         kinds.where("n > 1").select("anchor", "stretch", F.lit(0).alias("low"), F.col("windows").alias("high"), "first"))
-    spans = found.join(repeated, ["anchor", "stretch"])
+    starts = F.concat(F.array("start"), F.coalesce("more", F.array().cast("array<int>")))
     if later:
-        spans = spans.where(F.col("first").isNull() | (F.struct("doc_id", "copy", "start") != F.col("first")))
-    span = F.struct((F.col("start") + F.col("low")).alias("begin"), (F.col("start") + F.col("high") + (length - 1)).alias("end"))
-    return spans.groupBy("doc_id", "copy").agg(F.collect_set(span).alias("spans"))
+        here = F.struct("doc_id", "copy", "start") == F.col("first")
+        starts = F.when(F.coalesce(here, F.lit(False)), F.coalesce("more", F.array().cast("array<int>"))).otherwise(starts)
+    spans = F.transform(starts, lambda at: F.struct((at + F.col("low")).alias("begin"), (at + F.col("high") + (length - 1)).alias("end")))
+    return found.join(repeated, ["anchor", "stretch"]).select("doc_id", "copy", spans.alias("spans")).groupBy("doc_id", "copy").agg(
+        F.flatten(F.collect_list("spans")).alias("spans"))
 
 
 def with_context(kinds: DataFrame, texts: DataFrame, length: int) -> DataFrame:
