@@ -6,7 +6,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioscope.operators.master import build_master
 from folioscope.plans import catalog_job
 from folioscope.sources import tables
 from folioscope.sources.stage import write_stage
@@ -39,7 +38,6 @@ def incremental_master_refresh(spark: SparkSession, data_dir: str, cutoff: dt.da
     books = write_stage(catalog_job.books(spark, data_dir), state, "books")
     before, after = _split(tables.ratings(spark, data_dir), cutoff)
     incremental.merge_ratings(spark, state, before, "before")
-    master_path = f"{state}/master"
-    incremental.write_master(build_master(books, incremental.community_table(spark, state)), master_path)
-    changed = incremental.merge_ratings(spark, state, after, "after")
-    return incremental.refresh_master(spark, master_path, books, incremental.community_table(spark, state), changed)
+    incremental.write_master(spark, state, books)
+    incremental.merge_ratings(spark, state, after, "after")
+    return incremental.refresh_master(spark, state, books)

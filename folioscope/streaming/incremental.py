@@ -5,17 +5,25 @@ batch: ``(bucket, batch_id, isbn, rating, cnt)`` partitioned by bucket and
 batch. Merging a batch writes its delta into its own partitions - merging
 the same batch again rewrites identical files, so it changes nothing - and
 recomputes the community rows of the buckets it touched from all their
-deltas. Buckets without new ratings are not read or rewritten. Older
-deltas can be compacted into one base batch at any time with
-``compact_histogram``.
+deltas. Buckets without new ratings are not read or rewritten.
 
-Master is kept bucketed by book_key; after community changes, only books
-whose ISBN changed are recomputed and upserted.
+``compact_histogram`` folds all deltas into one base batch. It writes a new
+folder and then appends a line to ``histogram_versions``, which names the
+current folder and the batches folded into it, so a stop in between loses
+nothing and a batch that comes again isn't counted twice.
+
+Every merge appends the ISBNs that it changes to ``changed_isbns`` before it
+changes them. Master is kept bucketed by book_key; a refresh recomputes the
+books of all ISBNs whose merge isn't yet listed in ``applied_merges``, upserts
+them and lists those merges. So a job that stops at any point is finished by
+running it again. One job at a time may change a state folder.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
 
 from folioscope.operators.community import COMMUNITY_COLUMNS, community_from_histogram, isbn_histogram
 from folioscope.operators.master import MASTER_COLUMNS, build_master
@@ -28,15 +36,28 @@ DELTA_SCHEMA = StructType([
     StructField("isbn", StringType()), StructField("rating", LongType()), StructField("cnt", LongType()),
     StructField("bucket", IntegerType()), StructField("batch_id", StringType()),
 ])
+VERSION_SCHEMA = StructType([
+    StructField("version", LongType()), StructField("folder", StringType()),
+    StructField("batches", ArrayType(StringType())),
+])
+CHANGED_SCHEMA = StructType([StructField("isbn", StringType()), StructField("merge_id", StringType())])
+APPLIED_SCHEMA = StructType([StructField("merge_id", StringType())])
 BUCKETED_MASTER = StructType(MASTER.fields + [StructField("bucket", IntegerType())])
 
 
+def _current_version(spark: SparkSession, state_dir: str) -> tuple[int, str, list[str]]:
+    """Number and folder of the current histogram, and the batches in its base."""
+    last = read_keyed(spark, f"{state_dir}/histogram_versions", VERSION_SCHEMA).orderBy(F.desc("version")).first()
+    return tuple(last) if last else (0, "histogram_deltas", [])
+
+
 def merge_ratings(spark: SparkSession, state_dir: str, ratings: DataFrame, batch_id: str) -> DataFrame:
     """Merge a batch of raw rating rows into the community state under
     ``state_dir``. Returns the ISBNs whose community row was inserted or
     changed by this merge."""
     ensure_checkpoint_dir(spark)
-    delta_path = f"{state_dir}/histogram_deltas"
+    _, folder, folded = _current_version(spark, state_dir)
+    delta_path = f"{state_dir}/{folder}"
     community_path = f"{state_dir}/community_ratings"
     delta = (
         isbn_histogram(ratings)
@@ -44,12 +65,13 @@ def merge_ratings(spark: SparkSession, state_dir: str, ratings: DataFrame, batch
         .withColumn("batch_id", F.lit(batch_id))
         .persist()
     )
-    (
-        delta.repartition("bucket").write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket", "batch_id")
-        .parquet(delta_path)
-    )
+    if batch_id not in folded:
+        (
+            delta.repartition("bucket").write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket", "batch_id")
+            .parquet(delta_path)
+        )
     touched = delta.select("bucket").distinct()
     hist = (
         read_keyed(spark, delta_path, DELTA_SCHEMA)
@@ -60,44 +82,64 @@ def merge_ratings(spark: SparkSession, state_dir: str, ratings: DataFrame, batch
     rows = community_from_histogram(hist, "isbn").withColumn("bucket", bucket_of("isbn")).persist()
     old = read_keyed(spark, community_path, BUCKETED_COMMUNITY).join(F.broadcast(touched), "bucket", "left_semi")
     cols = list(COMMUNITY_COLUMNS)
-    changed = rows.select(*cols).exceptAll(old.select(*cols)).select("isbn").distinct().checkpoint(eager=True)
+    merge_id = uuid.uuid4().hex
+    changed = rows.select(*cols).exceptAll(old.select(*cols)).select("isbn").distinct()
+    changed.withColumn("merge_id", F.lit(merge_id)).write.mode("append").parquet(f"{state_dir}/changed_isbns")
     write_buckets(rows, community_path)
     rows.unpersist()
     delta.unpersist()
-    return changed
+    written = read_keyed(spark, f"{state_dir}/changed_isbns", CHANGED_SCHEMA)
+    return written.where(F.col("merge_id") == merge_id).select("isbn")
 
 
 def community_table(spark: SparkSession, state_dir: str) -> DataFrame:
     return read_keyed(spark, f"{state_dir}/community_ratings", BUCKETED_COMMUNITY).select(*COMMUNITY_COLUMNS)
 
 
-def compact_histogram(spark: SparkSession, state_dir: str, into_batch: str = "base") -> None:
-    """Fold all histogram deltas into one batch partition per bucket."""
+def compact_histogram(spark: SparkSession, state_dir: str) -> None:
+    """Fold all histogram deltas into one base batch, in a new folder. The old
+    folder is left for jobs that still read it."""
+    version, folder, folded = _current_version(spark, state_dir)
+    deltas = read_keyed(spark, f"{state_dir}/{folder}", DELTA_SCHEMA)
+    batches = {r.batch_id for r in deltas.select("batch_id").distinct().collect()}
+    new = f"histogram_{uuid.uuid4().hex[:12]}"
+    summed = deltas.groupBy("bucket", "isbn", "rating").agg(F.sum("cnt").alias("cnt")).withColumn("batch_id", F.lit(new))
+    summed.repartition("bucket").write.partitionBy("bucket", "batch_id").parquet(f"{state_dir}/{new}")
+    line = [(version + 1, new, sorted(batches | set(folded)))]
+    spark.createDataFrame(line, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/histogram_versions")
+
+
+def _pending(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Changed ISBNs of merges that master doesn't hold yet."""
     ensure_checkpoint_dir(spark)
-    delta_path = f"{state_dir}/histogram_deltas"
-    summed = (
-        read_keyed(spark, delta_path, DELTA_SCHEMA)
-        .groupBy("bucket", "isbn", "rating")
-        .agg(F.sum("cnt").alias("cnt"))
-        .withColumn("batch_id", F.lit(into_batch))
-        .checkpoint(eager=True)
-    )
-    summed.write.mode("overwrite").partitionBy("bucket", "batch_id").parquet(delta_path)
+    applied = read_keyed(spark, f"{state_dir}/applied_merges", APPLIED_SCHEMA)
+    return read_keyed(spark, f"{state_dir}/changed_isbns", CHANGED_SCHEMA).join(applied, "merge_id", "left_anti").checkpoint()
 
 
-def refresh_master(spark: SparkSession, master_path: str, books: DataFrame, community: DataFrame,
-                   changed_isbns: DataFrame) -> DataFrame:
-    """Upsert the master rows of books whose ISBN is in ``changed_isbns``,
-    rebuilt against the current ``community`` table; returns the new master."""
-    affected = books.join(changed_isbns, "isbn", "left_semi")
-    rows = build_master(affected, community.join(changed_isbns, "isbn", "left_semi")).withColumn(
-        "bucket", bucket_of("book_key")
-    )
-    upsert(master_path, rows, ["book_key"])
-    return read_keyed(spark, master_path, BUCKETED_MASTER).select(*MASTER_COLUMNS)
+def _mark_applied(pending: DataFrame, state_dir: str) -> None:
+    pending.select("merge_id").distinct().write.mode("append").parquet(f"{state_dir}/applied_merges")
+
+
+def master_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    return read_keyed(spark, f"{state_dir}/master", BUCKETED_MASTER).select(*MASTER_COLUMNS)
+
+
+def write_master(spark: SparkSession, state_dir: str, books: DataFrame) -> DataFrame:
+    """Build and write the whole master table from the community state."""
+    pending = _pending(spark, state_dir)
+    master = build_master(books, community_table(spark, state_dir))
+    write_buckets(master.withColumn("bucket", bucket_of("book_key")), f"{state_dir}/master")
+    _mark_applied(pending, state_dir)
+    return master_table(spark, state_dir)
 
 
-def write_master(master: DataFrame, master_path: str) -> DataFrame:
-    """Write a full master table bucketed by book_key."""
-    write_buckets(master.withColumn("bucket", bucket_of("book_key")), master_path)
-    return read_keyed(master.sparkSession, master_path, BUCKETED_MASTER).select(*MASTER_COLUMNS)
+def refresh_master(spark: SparkSession, state_dir: str, books: DataFrame) -> DataFrame:
+    """Upsert the master rows of books whose community ratings changed since
+    master was last written or refreshed; returns the new master."""
+    pending = _pending(spark, state_dir)
+    changed = pending.select("isbn").distinct()
+    community = community_table(spark, state_dir).join(changed, "isbn", "left_semi")
+    rows = build_master(books.join(changed, "isbn", "left_semi"), community)
+    upsert(f"{state_dir}/master", rows.withColumn("bucket", bucket_of("book_key")), ["book_key"])
+    _mark_applied(pending, state_dir)
+    return master_table(spark, state_dir)

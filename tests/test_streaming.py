@@ -8,7 +8,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from folioscope.operators import community
-from folioscope.plans import incremental_job, master_job
+from folioscope.operators.master import build_master
+from folioscope.plans import catalog_job, incremental_job, master_job
 from folioscope.sources import tables
 from folioscope.streaming import incremental
 from folioscope.streaming.community_stream import run_community_stream
@@ -106,3 +107,32 @@ def test_streams_keep_rows_whatever_their_order(spark):
         daily, firsts = run_daily_activity_stream(spark, src, works[0]), run_dedupe_stream(spark, src, works[1])
     assert sum(r.rating_count for r in daily.collect()) == 6
     assert sorted(r.user_id for r in firsts.collect()) == [1, 2, 3, 4, 5]
+
+
+def test_stopped_refresh_is_finished_by_the_next(spark):
+    d = os.path.join(data_root(), "sf0.001")
+    r = tables.ratings(spark, d)
+    books = catalog_job.books(spark, d)
+    before, after = incremental_job._split(r, incremental_job.CUTOFF)
+    state = tempfile.mkdtemp(prefix="folioscope-stop-")
+    incremental.merge_ratings(spark, state, before, "before")
+    incremental.write_master(spark, state, books)
+    incremental.merge_ratings(spark, state, after, "after")  # stops before master is refreshed
+    assert incremental.merge_ratings(spark, state, after, "after").count() == 0
+    want = build_master(books, community.community_ratings(r)).collect()
+    assert_same_rows(incremental.refresh_master(spark, state, books).collect(), want)
+    assert incremental._pending(spark, state).count() == 0
+    assert_same_rows(incremental.refresh_master(spark, state, books).collect(), want)
+
+
+def test_batches_count_once_after_compaction(spark):
+    r = small_ratings(spark)
+    before, after = incremental_job._split(r, incremental_job.CUTOFF)
+    state = tempfile.mkdtemp(prefix="folioscope-compact-")
+    incremental.merge_ratings(spark, state, before, "before")
+    incremental.compact_histogram(spark, state)
+    assert incremental.merge_ratings(spark, state, before, "before").count() == 0
+    incremental.merge_ratings(spark, state, after, "after")
+    incremental.compact_histogram(spark, state)
+    assert incremental.merge_ratings(spark, state, before.unionByName(after), "after").count() == 0
+    assert_same_rows(incremental.community_table(spark, state).collect(), community.community_ratings(r).collect())
