@@ -145,6 +145,12 @@ def exchange_isbn_counts(exchange: DataFrame) -> DataFrame:
     return wide.unpivot([], ["exchange_rows", "exchange_valid_isbn", "exchange_dropped"], "metric", "value")
 
 
+def reader_counts(users: DataFrame) -> DataFrame:
+    """Profiles and UK readers among them, as (metric, value) rows."""
+    wide = users.agg(F.count(F.lit(1)).alias("profile_rows"), F.count_if("is_uk").alias("uk_profiles"))
+    return wide.unpivot([], ["profile_rows", "uk_profiles"], "metric", "value")
+
+
 def feedback_split(ratings: DataFrame) -> DataFrame:
     """Explicit (> 0), implicit (= 0) and other (null or negative) rating counts."""
     r = F.col("rating")
@@ -179,10 +185,6 @@ def community_audit(exchange: DataFrame, ratings: DataFrame, profiles: DataFrame
         F.count(F.lit(1)).alias("rated_isbns"),
         F.count_if(F.col("n") >= min_votes).alias("rated_isbns_min10"),
     )
-    users = clean_reader_profiles(profiles)
-    profile_counts = users.agg(
-        F.count(F.lit(1)).alias("profile_rows"), F.count_if("is_uk").alias("uk_profiles")
-    )
 
     def long(df: DataFrame) -> DataFrame:
         cols = df.columns
@@ -192,7 +194,7 @@ def community_audit(exchange: DataFrame, ratings: DataFrame, profiles: DataFrame
         exchange_isbn_counts(exchange)
         .unionByName(long(rating_counts))
         .unionByName(long(isbn_counts))
-        .unionByName(long(profile_counts))
+        .unionByName(reader_counts(clean_reader_profiles(profiles)))
     )
 
 

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.operators import reports
 from folioscope.plans import catalog_job, community_job, master_job
-from folioscope.sources.stage import read_stage, write_stage
+from folioscope.sources.stage import read_stage, write_report, write_stage
 from folioscope.sources.workspace import new_run_dir
 
 
 def run_analysis_job(spark: SparkSession, stage_dir: str) -> dict:
     """Read master (required) and demographic_ratings (optional) from
-    ``stage_dir`` and write the reports next to them."""
+    ``stage_dir`` and write the reports next to them, as CSV too."""
     master = read_stage(spark, stage_dir, "master", required=True)
     demographic = read_stage(spark, stage_dir, "demographic_ratings", required=False)
     out = {
@@ -20,7 +20,7 @@ def run_analysis_job(spark: SparkSession, stage_dir: str) -> dict:
         "demographic_insights": reports.age_group_preferences(demographic),
         "executive_summary": reports.executive_summary(master),
     }
-    return {name: write_stage(df, stage_dir, name) for name, df in out.items()}
+    return {name: write_report(df, stage_dir, name) for name, df in out.items()}
 
 
 def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,17 +4,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from folioscope.operators import bi
 from folioscope.plans import master_job
-from folioscope.sources.stage import read_stage, write_stage
+from folioscope.sources.stage import read_stage, write_report
 
 
 def run_bi_job(spark: SparkSession, stage_dir: str) -> dict:
-    """Read master and write the extract, its summary and the publisher sheet."""
+    """Read master and write the extract, its summary and the publisher sheet, as
+    CSV too."""
     master = read_stage(spark, stage_dir, "master", required=True)
-    extract = write_stage(bi.bi_export(master), stage_dir, "bi_extract")
+    extract = write_report(bi.bi_export(master), stage_dir, "bi_extract")
     return {
         "bi_extract": extract,
-        "bi_summary": write_stage(bi.bi_summary(extract), stage_dir, "bi_summary"),
-        "publisher_performance": write_stage(bi.publisher_performance(extract), stage_dir, "publisher_performance"),
+        "bi_summary": write_report(bi.bi_summary(extract), stage_dir, "bi_summary"),
+        "publisher_performance": write_report(bi.publisher_performance(extract), stage_dir, "publisher_performance"),
     }
 
 

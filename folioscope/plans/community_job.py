@@ -21,7 +21,7 @@ def run_community_job(spark: SparkSession, data_dir: str, out_dir: str, quaranti
     ratings = tables.ratings(spark, data_dir)
     profiles = tables.profiles(spark, data_dir)
     exchange = tables.exchange(spark, data_dir)
-    explicit = ops.explicit_ratings(ratings).persist()
+    explicit = ops.explicit_ratings(ratings).select("user_id", "isbn", "rating", "isbn_clean").persist()
     hist = rating_stats.rating_histogram(explicit.select(F.col("isbn_clean").alias("isbn"), "rating"), ["isbn"]).persist()
     out = {"community_ratings": write_stage(ops.community_from_histogram(hist), out_dir, "community_ratings")}
     out["users"] = write_stage(ops.clean_reader_profiles(profiles), out_dir, "users")
@@ -76,20 +76,30 @@ def rating_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_reader_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The users stage table, written and read back."""
-    return write_stage(users(spark, data_dir), new_run_dir(spark, "users"), "users")
+    """The users stage table, written and read back. The count of UK readers is
+    written beside it, as ``reader_counts``."""
+    out = new_run_dir(spark, "users")
+    written = write_stage(users(spark, data_dir), out, "users")
+    write_stage(ops.reader_counts(written), out, "reader_counts")
+    return written
 
 
 def enrich_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enriched(spark, data_dir)
+    """The enriched_ratings stage table, written and read back."""
+    return write_stage(enriched(spark, data_dir), new_run_dir(spark, "enriched"), "enriched_ratings")
 
 
 def demographic_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return demographic(spark, data_dir)
+    """The demographic_ratings stage table, written and read back."""
+    return write_stage(demographic(spark, data_dir), new_run_dir(spark, "demographic"), "demographic_ratings")
 
 
 def clean_exchange_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ops.clean_exchange_books(tables.exchange(spark, data_dir))
+    """Exchange listings with a valid ISBN, written and read back. How many rows
+    were kept and dropped is written beside them, as ``exchange_counts``."""
+    exchange, out = tables.exchange(spark, data_dir), new_run_dir(spark, "exchange")
+    write_stage(ops.exchange_isbn_counts(exchange), out, "exchange_counts")
+    return write_stage(ops.clean_exchange_books(exchange), out, "exchange_books")
 
 
 def community_audit(spark: SparkSession, data_dir: str) -> DataFrame:

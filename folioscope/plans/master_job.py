@@ -31,8 +31,8 @@ def run_master_job(spark: SparkSession, stage_dir: str) -> dict:
 def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean both sources into stage tables, then build and write master."""
     stage_dir = new_run_dir(spark, "build_master")
-    catalog_job.run_catalog_job(spark, data_dir, stage_dir, quarantine=False)
-    community_job.run_community_job(spark, data_dir, stage_dir, quarantine=False)
+    write_stage(catalog_job.books(spark, data_dir), stage_dir, "books")
+    write_stage(community_job.community(spark, data_dir), stage_dir, "community_ratings")
     return run_master_job(spark, stage_dir)["master"]
 
 

@@ -3,10 +3,11 @@
 ``run_pipeline`` runs every stage in order - profiling, catalog cleaning,
 community cleaning, master, analysis reports, BI export - each stage
 reading what the previous one wrote. Outputs of one run go to a fresh
-attempt folder; only when every stage has succeeded is the manifest (the
-list of current outputs and their row counts) replaced. A failed run
+attempt folder; only when every stage has succeeded are they added to the
+manifest, which lists the current outputs and their row counts. A failed run
 therefore never replaces the published outputs, and its own attempt
-folder is removed.
+folder is removed. What a killed run leaves is in no manifest, so no reader
+finds it.
 """
 
 import uuid
@@ -26,8 +27,8 @@ from folioscope.plans.profile_job import raw_tables
 from folioscope.schemas import STAGE_SCHEMAS
 from folioscope.sources import tables
 from folioscope.sources.delimited import read_csv, write_csv
-from folioscope.sources.stage import publish_tables as _publish, read_stage, row_counts, stage_path, write_stage
-from folioscope.sources.workspace import new_run_dir
+from folioscope.sources.stage import publish, publish_tables as _publish, read_stage, stage_path, write_stage
+from folioscope.sources.workspace import new_run_dir, standing_dir
 
 OUTPUTS = (
     "books", "community_ratings", "users", "enriched_ratings", "demographic_ratings", "master",
@@ -52,8 +53,8 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
 
 def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
     """Run every stage into a new attempt folder under ``out_dir`` and, on
-    success, publish it through ``out_dir/manifest``. Returns the manifest
-    rows (output_name, row_count)."""
+    success, publish it through ``out_dir/manifest``. Returns its manifest
+    lines (output_name, row_count)."""
     attempt = f"{out_dir.rstrip('/')}/attempts/{uuid.uuid4().hex[:12]}"
     stages = [
         ("profile_inputs", lambda: write_stage(profiling.profile_inputs(raw_tables(spark, data_dir)), attempt,
@@ -63,30 +64,21 @@ def run_pipeline(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
         ("build_master", lambda: run_master_job(spark, attempt)),
         ("analysis_reports", lambda: run_analysis_job(spark, attempt)),
         ("bi_export", lambda: run_bi_job(spark, attempt)),
+        ("publish", lambda: publish(spark, out_dir, attempt, OUTPUTS)),
     ]
     for name, run in stages:
         try:
-            run()
+            result = run()
         except Exception as exc:
             _remove_own_folder(spark, attempt)
             raise StageFailed(name, exc) from exc
-    counts = {r["table_name"]: r["row_count"] for r in row_counts(spark, attempt, OUTPUTS).collect()}
-    rows = [(n, stage_path(attempt, n), counts[n]) for n in OUTPUTS]
-    manifest = spark.createDataFrame(rows, "output_name string, path string, row_count bigint")
-    manifest.coalesce(1).write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/manifest")
-    return spark.read.parquet(f"{out_dir.rstrip('/')}/manifest").select("output_name", "row_count")
-
-
-def current_output(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
-    """An output of the last successful run."""
-    m = spark.read.parquet(f"{out_dir.rstrip('/')}/manifest").where(F.col("output_name") == name).first()
-    if m is None:
-        raise KeyError(name)
-    return spark.read.parquet(m["path"])
+    return result
 
 
 def run_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    return run_pipeline(spark, data_dir, new_run_dir(spark, "run_all"))
+    """The whole pipeline; a rerun replaces the outputs of earlier runs over the
+    same tables."""
+    return run_pipeline(spark, data_dir, standing_dir(spark, "run_all", data_dir))
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +92,7 @@ def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
         "users": users,
         "demographic_ratings": demographic_ratings(enrich_ratings(ratings, users)),
     }
-    return _publish(staged, new_run_dir(spark, "published"))
+    return _publish(staged, standing_dir(spark, "published", data_dir))
 
 
 def reload_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,8 +122,9 @@ def reload_stage_tables(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_report_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write master as the CSV hand-off folder (twice, the second replacing
     the first) and return it read back with the master types."""
-    path = stage_path(new_run_dir(spark, "report_csv"), "master_csv")
-    master = _master(spark, data_dir)
+    out = new_run_dir(spark, "report_csv")
+    path = stage_path(out, "master_csv")
+    master = write_stage(_master(spark, data_dir), out, "master")
     write_csv(master, path)
     write_csv(master, path)
     return read_csv(spark, path, STAGE_SCHEMAS["master"])

@@ -6,6 +6,7 @@ folder every executor can reach. On a cluster that is the folder named by
 may leave it out and use a folder under the session's warehouse directory.
 """
 
+import hashlib
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -41,6 +42,12 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_root(spark)}/folioscope/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def standing_dir(spark: SparkSession, label: str, data_dir: str) -> str:
+    """The shared folder of a job over the tables of ``data_dir``, the same for
+    every run."""
+    return f"{shared_root(spark)}/folioscope/{label}-{hashlib.sha256(data_dir.encode()).hexdigest()[:12]}"
+
+
 def materialize(df: DataFrame, label: str) -> DataFrame:
     """``df`` written to a fresh shared folder and read back.
 

@@ -8,7 +8,8 @@ import pytest
 from folioscope.plans import master_job, pipeline
 from folioscope.schemas import MASTER
 from folioscope.sources.delimited import read_csv, scan_delimited, write_csv
-from folioscope.sources.stage import MissingStageTable, publish_tables, read_stage, write_stage
+from folioscope.sources.delivered import MissingColumns, import_files
+from folioscope.sources.stage import MissingStageTable, current_output, publish_tables, read_stage, write_stage
 from tests.conftest import assert_same_rows, data_root
 
 
@@ -111,3 +112,28 @@ def test_pipeline_counts_and_failure(spark):
     assert not os.listdir(os.path.join(out, "attempts")) or len(os.listdir(os.path.join(out, "attempts"))) == 1
     again = {r["output_name"]: r["row_count"] for r in spark.read.parquet(os.path.join(out, "manifest")).collect()}
     assert again == counts
+
+
+def test_delivered_files_reach_the_extract(spark):
+    # Made-up deliveries: twelve readers rate one book, whose title has a line break.
+    readers = range(1, 13)
+    files = {
+        "catalog_books": b'bookID,title,authors,average_rating,isbn,isbn13,language_code,num_pages,ratings_count,'
+                         b'text_reviews_count,publication_date,publisher\n'
+                         b'1,"Two\nlines",Ann Lee,4.5,0306406152,9780306406157,eng,100,50,5,1/1/2000,Penguin\n',
+        "exchange_books": b'ISBN;Book-Title\n0306406152;"Two lines"\n',
+        "reader_profiles": "User-ID;Location;Age\n".encode() + b"".join(b'%d;"leeds, united kingdom";30\n' % i for i in readers),
+        "reader_ratings": b"User-ID;ISBN;Book-Rating\n" + b"".join(b"%d;9780306406157;8\n" % i for i in readers),
+    }
+    data, out = (tempfile.mkdtemp(prefix="folioscope-delivered-") for _ in range(2))
+    import_files(spark, {name: write_bytes(content) for name, content in files.items()}, data)
+    for _ in range(2):  # the second run replaces the first
+        pipeline.run_pipeline(spark, data, out)
+    assert len(os.listdir(os.path.join(out, "attempts"))) == 2
+    book = current_output(spark, out, "master").first()
+    assert (book.title, book.bc_rating_count) == ("Two\nlines", 12)
+    attempt = os.path.dirname(current_output(spark, out, "master").inputFiles()[0].removeprefix("file://")) + "/.."
+    extract = spark.read.csv(f"{attempt}/bi_extract_csv", header=True, multiLine=True, escape='"')
+    assert extract.count() == 1
+    with pytest.raises(MissingColumns):
+        import_files(spark, {"reader_ratings": write_bytes(b"User-ID;ISBN\n1;2\n")}, data)
