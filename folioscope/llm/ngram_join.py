@@ -10,7 +10,8 @@ its boxes. What passes is verified on the whole texts.
   shingles in one fixed order, the first ``n - ceil(n * percent / 100) + 1`` of
   each. The order puts very common shingles last, so passages that many
   documents share don't bring them together. Sets sharing a prefix shingle form a
-  block, and each block has its own tree.
+  block, and each block has its own tree. Of blocks of the same sets one is kept, as
+  near copies share most of their prefixes.
 * Equal sets are joined as one. In large groups of near copies it is enough to
   know what hangs together: first every set is verified against its partner with
   most partners in the block, then only pairs that are still apart.
@@ -168,8 +169,8 @@ def passing_pairs(block, label, n, points, percent: int) -> tuple[np.ndarray, np
 
 def block_pairs(rows: DataFrame, percent: int, best_only: bool) -> DataFrame:
     """Distinct pairs ``(a, b)`` of nodes to verify from rows of ``shingle``,
-    ``node``, ``label``, ``n`` and ``point``. With ``best_only`` each node is
-    paired once, with the partner that has most partners itself."""
+    ``node``, ``label``, ``n`` and ``point``. With ``best_only`` each node that has
+    partners is ``a`` once, beside the partner that has most partners itself."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in group_tables(batches, "shingle", 4 * GROUPS):
             shingle, node, label, n = (table.column(c).to_numpy() for c in ("shingle", "node", "label", "n"))
@@ -185,7 +186,7 @@ def block_pairs(rows: DataFrame, percent: int, best_only: bool) -> DataFrame:
                 rank[np.lexsort((node, degree))] = np.arange(len(n))
                 order = np.lexsort((-rank[b], a))
                 a, b = a[order], b[order]
-                best = (np.diff(a, prepend=-1) != 0) & (rank[b] > rank[a])
+                best = np.diff(a, prepend=-1) != 0
                 a, b = a[best], b[best]
                 pairs = np.stack([node[a], node[b], degree[b]], 1)
             else:
@@ -239,14 +240,17 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     common[heavy["buckets"].to_numpy(np.int64)] = 1
 
     again = prefixes(texts, common, words, percent).repartition("shingle").distinct()
-    shared = again.groupBy("shingle").agg(F.count("*").alias("sets")).where("sets > 1").select("shingle")
+    members = [F.count("*"), F.expr("bit_xor(xxhash64(node))"), F.expr("bit_xor(xxhash64(node, 1))")]
+    shared = again.groupBy("shingle").agg(F.struct(*members).alias("members"), members[0].alias("sets")).where("sets > 1")
+    shared = shared.groupBy("members").agg(F.min("shingle").alias("shingle")).select("shingle")
     blocks = materialize(again.join(shared, "shingle"), "blocks")
     nodes = rows.where("n > 0").groupBy("node").agg(
         F.min(F.struct("doc_id", "copy")).alias("first"), F.first("n").alias("n"), F.first("point").alias("point"))
     nodes = materialize(nodes.join(blocks.select("node").distinct(), "node"), "nodes")
 
-    pairs = block_pairs(blocks.join(nodes, "node").withColumn("label", F.col("node")), percent, True).checkpoint()
-    asked = nodes.select("node", "first.*")
+    best = materialize(block_pairs(blocks.join(nodes, "node").withColumn("label", F.col("node")), percent, True), "pairs")
+    pairs = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    asked = nodes.join(best.select(F.col("a").alias("node")), "node", "left_semi").select("node", "first.*")
     kept = squeezed(texts).join(asked, ["doc_id", "copy"]).select("node", "text")
     kept = materialize(kept.dropDuplicates(["node"]), "texts")
     links = verified(pairs, kept, words, percent).checkpoint()
@@ -254,7 +258,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     labelled = blocks.join(labels, F.col("node") == F.col("linked"), "left").select("shingle", "node", F.coalesce("label", "node").alias("label"))
     apart = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
     rest = block_pairs(labelled.join(apart, "shingle").join(nodes, "node"), percent, False).join(
-        pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")), ["a", "b"], "left_anti")
+        pairs, ["a", "b"], "left_anti")
     links = links.unionByName(verified(rest, kept, words, percent))
     labels = connected_components(links)
 
