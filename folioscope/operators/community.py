@@ -217,6 +217,27 @@ def reader_activity(ratings: DataFrame, profiles: DataFrame) -> DataFrame:
     )
 
 
+def age_rating_correlation(ratings: DataFrame, users: DataFrame) -> DataFrame:
+    """How readers' age goes with their ratings, per country and, with a null
+    country, over all. Only ratings of readers with a profile count; without two
+    different ages and ratings there is no correlation."""
+    rows = explicit_ratings(ratings).select("user_id", F.col("rating").cast("double").alias("rating")).join(
+        users.select("user_id", "country", "age"), "user_id")
+    rows = rows.withColumn("aged_rating", F.when(F.col("age").isNotNull(), F.col("rating")))
+    x, y = F.col("age"), F.col("aged_rating")
+    n = F.count(x)
+    spread = F.sqrt((n * F.sum(x * x) - F.sum(x) * F.sum(x)) * (n * F.sum(y * y) - F.sum(y) * F.sum(y)))
+    varies = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))
+    r = F.when(varies, F.try_divide(n * F.sum(x * y) - F.sum(x) * F.sum(y), spread))
+    measures = [F.count_distinct("user_id").alias("reader_count"), F.count("*").alias("rating_count"),
+                F.avg("rating").alias("avg_rating"), n.alias("aged_count"),
+                F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)).alias("r"), varies.alias("varies")]
+    both = rows.groupBy("country").agg(*measures).unionByName(
+        rows.agg(*measures).withColumn("country", F.lit(None).cast("string")))
+    return both.select("country", "reader_count", "rating_count", "avg_rating", "aged_count",
+                       F.when(F.col("varies"), F.col("r")).alias("age_correlation"))
+
+
 def uk_reader_book_ratings(enriched: DataFrame) -> DataFrame:
     """Per cleaned ISBN: count and mean of ratings by UK readers against all
     other readers (unknown readers included with the others)."""

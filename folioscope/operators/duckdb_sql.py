@@ -156,6 +156,13 @@ SELECT k.book_id,
 FROM cat_keyed k LEFT JOIN (SELECT book_id FROM cat_ranked WHERE rn = 1) kept ON k.book_id = kept.book_id
 WHERE kept.book_id IS NULL"""
 
+CATALOG_QUARANTINE_SUMMARY_SQL = f"""WITH c AS ({CATALOG_REJECTS_SQL}), r AS (
+  SELECT CASE WHEN rating IS NULL OR rating <= 0 THEN 'not_explicit' WHEN {clean('isbn')} IS NULL THEN 'bad_isbn' END AS reason
+  FROM reader_ratings)
+SELECT 'catalog' AS source, x AS reason, (SELECT count(*) FROM c WHERE reason = x) AS quarantined_rows
+FROM (VALUES ('no_key'), ('bad_rating'), ('duplicate')) v(x)
+UNION ALL SELECT 'ratings', x, (SELECT count(*) FROM r WHERE reason = x) FROM (VALUES ('not_explicit'), ('bad_isbn')) v(x)"""
+
 PUBLISHER_CANONICAL_MAP_SQL = f"""WITH m AS (
   SELECT publisher AS raw_publisher, {CANONICAL} AS canonical_publisher, count(*) AS book_rows
   FROM catalog_books GROUP BY publisher)
@@ -261,6 +268,14 @@ a AS (SELECT user_id, count(*) AS rating_count, count(DISTINCT isbn_clean) AS di
              avg(rating) AS avg_rating FROM explicit WHERE user_id IS NOT NULL GROUP BY user_id)
 SELECT a.*, a.user_id IN (SELECT user_id FROM reader_profiles WHERE user_id IS NOT NULL) AS has_profile FROM a"""
 
+AGE_RATING_CORRELATION_SQL = f"""WITH {EXPLICIT_CTE.strip()}, {USERS_CTE.strip()},
+r AS (SELECT e.user_id, rating, country, age FROM explicit e JOIN users_c u ON e.user_id = u.user_id)
+SELECT country, count(DISTINCT user_id) AS reader_count, count(*) AS rating_count, avg(rating) AS avg_rating,
+       count(age) AS aged_count,
+       CASE WHEN min(age) < max(age) AND min(rating) FILTER (WHERE age IS NOT NULL) < max(rating) FILTER (WHERE age IS NOT NULL)
+            THEN corr(age, rating) END AS age_correlation
+FROM r GROUP BY GROUPING SETS ((country), ())"""
+
 UK_READER_BOOK_RATINGS_SQL = f"""WITH {ENRICHED_CTES}
 SELECT isbn_clean AS isbn,
        count(*) FILTER (WHERE coalesce(is_uk, false)) AS uk_count,

@@ -1,11 +1,15 @@
 """Analysis job: the five reports over master and the executive summary."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from folioscope.operators import reports
+from folioscope.operators import bi, reports
 from folioscope.plans import catalog_job, community_job, master_job
-from folioscope.sources.stage import read_stage, write_report, write_stage
-from folioscope.sources.workspace import new_run_dir
+from folioscope.sources.delimited import filled_fields, write_csv
+from folioscope.sources.stage import read_stage, stage_path, write_report, write_stage
+from folioscope.sources.workspace import new_run_dir, standing_dir
 
 
 def run_analysis_job(spark: SparkSession, stage_dir: str) -> dict:
@@ -32,6 +36,26 @@ def analysis_reports(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_analysis_job(spark, stage_dir)["executive_summary"]
 
 
+def deliver_csv_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the CSV reports and BI extract that other tools read, in the job's
+    standing folder. Returns what each report's files hold, read back."""
+    stage_dir, out = new_run_dir(spark, "csv_reports"), standing_dir(spark, "csv_reports", data_dir)
+    master = write_stage(master_job.master(spark, data_dir), stage_dir, "master")
+    delivered = {
+        "uk_publisher_performance": reports.uk_publisher_performance(master).drop("rank"),
+        "demographic_insights": reports.age_group_preferences(community_job.demographic(spark, data_dir)).drop("rank"),
+        "executive_summary": reports.executive_summary(master),
+        "rating_comparison": reports.rating_comparison(master),
+        "hidden_gems": reports.hidden_gem_rows(master),
+    }
+    write_csv(bi.bi_export(master), stage_path(out, "bi_extract"))
+    held = []
+    for name, report in delivered.items():
+        write_csv(report, stage_path(out, name))
+        held.append(filled_fields(spark, stage_path(out, name)).select(F.lit(name).alias("report"), "*"))
+    return reduce(DataFrame.unionByName, held)
+
+
 def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return write_stage(df, new_run_dir(spark, name), name)
 

@@ -1,15 +1,17 @@
 """Master dataset job and the reports built directly on it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from folioscope.operators import models, reports
+from folioscope.operators import models, monitoring, reports, selection
 from folioscope.operators.bridge import bridged_master, isbn_coverage as _coverage, stem_community_ratings
 from folioscope.operators.community import clean_exchange_books
 from folioscope.sources import tables
+from folioscope.sources.delivered import import_files
 from folioscope.operators.master import build_master as _build_master
 from folioscope.plans import catalog_job, community_job
 from folioscope.sources.stage import read_stage, write_stage
-from folioscope.sources.workspace import new_run_dir
+from folioscope.sources.workspace import new_run_dir, standing_dir
 
 
 def run_master_job(spark: SparkSession, stage_dir: str) -> dict:
@@ -36,6 +38,14 @@ def build_master(spark: SparkSession, data_dir: str) -> DataFrame:
     return run_master_job(spark, stage_dir)["master"]
 
 
+def build_master_from_files(spark: SparkSession, files: dict[str, str]) -> DataFrame:
+    """Import a delivered catalog and ratings, given by table name, and build
+    master from them."""
+    raw_dir = new_run_dir(spark, "delivered")
+    import_files(spark, files, raw_dir)
+    return build_master(spark, raw_dir)
+
+
 def master(spark: SparkSession, data_dir: str) -> DataFrame:
     """Master as one lazy plan from the raw tables, for derived reports."""
     return _build_master(catalog_job.books(spark, data_dir), community_job.community(spark, data_dir))
@@ -99,6 +109,30 @@ def isbn_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def priority_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selection.priority_books(master(spark, data_dir))
+
+
+def gem_reader_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selection.gem_reader_overlap(build_master(spark, data_dir), tables.ratings(spark, data_dir))
+
+
+def missing_catalog_books(spark: SparkSession, data_dir: str) -> DataFrame:
+    return selection.missing_catalog_books(
+        tables.catalog(spark, data_dir), tables.exchange(spark, data_dir),
+        stem_community_ratings(tables.ratings(spark, data_dir)))
+
+
+def catalog_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rejected rows per reason. Each run's counts are kept with its time in the
+    job's standing folder, beside those of earlier runs."""
+    counts = write_stage(monitoring.quarantine_summary(tables.catalog(spark, data_dir), tables.ratings(spark, data_dir)),
+                         new_run_dir(spark, "quarantine"), "quarantine_summary")
+    counts.withColumn("run_at", F.current_timestamp()).coalesce(1).write.mode("append").parquet(
+        standing_dir(spark, "quarantine_history", data_dir))
+    return counts
+
+
 def recommend_books(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.recommend_books(tables.ratings(spark, data_dir))
 

@@ -84,6 +84,20 @@ def write_csv(df: DataFrame, path: str, sep: str = ",", encoding: str = "UTF-8")
     )
 
 
+def filled_fields(spark: SparkSession, path: str) -> DataFrame:
+    """What a folder written by ``write_csv`` holds: ``position``, ``column_name``,
+    ``row_count`` and ``filled_count``, the rows whose field isn't empty."""
+    names = read_header(spark, path, multiline=True)
+    schema = StructType([StructField(str(i), StringType()) for i in range(len(names))])
+    rows = spark.read.schema(schema).options(header="true", enforceSchema="true", **_csv_options(",", "UTF-8", True)).csv(path)
+    columns = [
+        F.struct(F.lit(i + 1).cast("bigint").alias("position"), F.lit(n).alias("column_name"),
+                 F.count("*").alias("row_count"), F.count_if(F.col(f"`{i}`") != "").alias("filled_count"))
+        for i, n in enumerate(names)
+    ]
+    return rows.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType, sep: str = ",",
              encoding: str = "UTF-8") -> DataFrame:
     """Read a folder written by ``write_csv`` back with its typed schema."""

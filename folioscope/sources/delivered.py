@@ -29,14 +29,14 @@ class Layout:
 
 #: How each table is delivered, and its header names where they differ.
 LAYOUTS = {
-    "catalog_books": Layout(",", "UTF-8", {"bookID": "book_id"}, ("book_id", "title", "authors", "average_rating", "isbn")),
+    "catalog_books": Layout(",", "UTF-8", {"bookID": "book_id"}, ("book_id", "title", "authors", "average_rating")),
     "exchange_books": Layout(";", "ISO-8859-1", {
         "ISBN": "isbn", "Book-Title": "book_title", "Book-Author": "book_author",
         "Year-Of-Publication": "year_of_publication", "Publisher": "publisher",
         "Image-URL-S": "image_url_s", "Image-URL-M": "image_url_m", "Image-URL-L": "image_url_l"}, ("isbn",)),
     "reader_profiles": Layout(";", "ISO-8859-1", {"User-ID": "user_id", "Location": "location", "Age": "age"}, ("user_id",)),
     "reader_ratings": Layout(";", "ISO-8859-1", {"User-ID": "user_id", "ISBN": "isbn", "Book-Rating": "rating"},
-                             ("user_id", "isbn", "rating")),
+                             ("isbn", "rating")),
 }
 
 

@@ -7,7 +7,7 @@ import pytest
 
 from folioscope.plans import master_job, pipeline
 from folioscope.schemas import MASTER
-from folioscope.sources.delimited import read_csv, scan_delimited, write_csv
+from folioscope.sources.delimited import filled_fields, read_csv, scan_delimited, write_csv
 from folioscope.sources.delivered import MissingColumns, import_files
 from folioscope.sources.stage import MissingStageTable, current_output, publish_tables, read_stage, write_stage
 from tests.conftest import assert_same_rows, data_root
@@ -137,3 +137,20 @@ def test_delivered_files_reach_the_extract(spark):
     assert extract.count() == 1
     with pytest.raises(MissingColumns):
         import_files(spark, {"reader_ratings": write_bytes(b"User-ID;ISBN\n1;2\n")}, data)
+
+
+def test_csv_fields_are_counted_as_read_back(spark):
+    # made-up values: a line break, white space alone, an empty text and a null
+    rows = spark.createDataFrame([("a\n\"b\",c", None), (" ", "x"), ("", "y")], "first string, second string")
+    for df, want in ((rows, [(1, "first", 3, 2), (2, "second", 3, 2)]), (rows.where("false"), [(1, "first", 0, 0), (2, "second", 0, 0)])):
+        path = tempfile.mkdtemp(prefix="folioscope-io-")
+        write_csv(df, path)
+        assert sorted(map(tuple, filled_fields(spark, path).collect())) == want
+
+
+def test_master_from_files_in_any_column_order(spark):
+    # made-up deliveries: padded header names, no isbn13 column, a missing title
+    catalog = b" isbn ,average_rating,bookID,authors,title,publisher,ratings_count\n0306406152,4,1,Ann,N/A,NULL,5\n"
+    ratings = b"Book-Rating; ISBN \n" + b"8;0306406152\n" * 12
+    book, = master_job.build_master_from_files(spark, {"catalog_books": write_bytes(catalog), "reader_ratings": write_bytes(ratings)}).collect()
+    assert (book.book_key, book.title, book.publisher, book.bc_rating_count) == ("0306406152", None, "Unknown", 12)

@@ -5,6 +5,7 @@ import os
 import pytest
 
 from folioscope.operators import duckdb_sql as sql
+from folioscope.operators import monitoring, selection
 from folioscope.plans import (
     analysis_job, bi_job, catalog_job, community_job, incremental_job, master_job, pipeline, profile_job,
 )
@@ -63,6 +64,12 @@ CASES = [
     ("top_uk_publishers", master_job.top_uk_publishers, sql.TOP_UK_PUBLISHERS_SQL),
     ("approx_readers_per_book", community_job.approx_readers_per_book, sql.APPROX_READERS_PER_BOOK_SQL),
     ("approx_top_isbns", community_job.approx_top_isbns, sql.APPROX_TOP_ISBNS_SQL),
+    ("age_rating_correlation", community_job.age_rating_correlation, sql.AGE_RATING_CORRELATION_SQL),
+    ("rating_recency_rollup", community_job.rating_recency_rollup, monitoring.RATING_RECENCY_ROLLUP_SQL),
+    ("catalog_quarantine_summary", master_job.catalog_quarantine_summary, sql.CATALOG_QUARANTINE_SUMMARY_SQL),
+    ("priority_books", master_job.priority_books, selection.PRIORITY_BOOKS_SQL),
+    ("gem_reader_overlap", master_job.gem_reader_overlap, selection.GEM_READER_OVERLAP_SQL),
+    ("missing_catalog_books", master_job.missing_catalog_books, selection.MISSING_CATALOG_BOOKS_SQL),
     ("profile_shape", profile_job.profile_shape, sql.PROFILE_SHAPE_SQL),
     ("describe_numeric", profile_job.describe_numeric, sql.DESCRIBE_NUMERIC_SQL),
     ("publish_tables", pipeline.publish_tables, sql.PUBLISH_TABLES_SQL),
