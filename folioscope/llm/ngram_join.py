@@ -15,12 +15,15 @@ its boxes. What passes is verified on the whole texts.
 * Equal sets are joined as one. In large groups of near copies it is enough to
   know what hangs together: first every set is verified against its partner with
   most partners in the block, then only pairs that are still apart.
+* Blocks of more than ``PART`` sets are dealt in parts, and each two parts are
+  compared in a task of their own. A task holds ``PAIRS_HELD`` pairs at most.
 
 No pair is lost: the prefix and the points bound the overlap from above, and
 which shingles count as common only changes the order.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -33,7 +36,8 @@ from folioscope.sources.workspace import ensure_checkpoint_dir, materialize
 
 GROUPS, FAN_OUT = 128, 8
 BUCKETS, HEAVY_PER_TASK, HEAVY = 1 << 20, 2048, 16384
-PAIRS_AT_ONCE = 1 << 16
+PAIRS_AT_ONCE, PAIRS_HELD = 1 << 16, 1 << 21
+PART = 8192
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -121,10 +125,11 @@ def prefixes(texts: DataFrame, common: np.ndarray, words: int, percent: int) ->
     return texts.select("text").mapInArrow(run, "shingle bigint, node bigint")
 
 
-def passing_pairs(block, label, n, points, percent: int) -> tuple[np.ndarray, np.ndarray]:
+def passing_pairs(block, label, side, n, points, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Pairs of rows of one block and different labels whose points allow enough
-    overlap, found by walking all blocks' trees together. Rows are sorted by
-    block; boxes hold rows that follow each other."""
+    overlap, found by walking all blocks' trees together, some at a time. Rows
+    are sorted by block; boxes hold rows that follow each other. Rows of one
+    ``side`` are not compared, unless it is -1."""
     upper, least, begins = [points], [n], [np.arange(len(n) + 1)]
     blocks, one_label = [block], [label]
     while len(blocks[-1]) > len(np.unique(block)):
@@ -137,7 +142,7 @@ def passing_pairs(block, label, n, points, percent: int) -> tuple[np.ndarray, np
         one_label.append(np.where((low == high) & (low >= 0), low, -1))
         begins.append(np.append(first, len(own)))
         blocks.append(own[first])
-    found = []
+    found, held = [], 0
     for a in range(0, len(n), 4096):
         row = np.arange(a, min(len(n), a + 4096))
         frontier = [(row, np.searchsorted(blocks[-1], block[row]), len(blocks) - 1)]
@@ -148,7 +153,7 @@ def passing_pairs(block, label, n, points, percent: int) -> tuple[np.ndarray, np
                 frontier += [(row[:half], box[:half], level), (row[half:], box[half:], level)]
                 continue
             if level == 0:
-                earlier = box < row
+                earlier = (box < row) & ((side[row] < 0) | (side[box] != side[row]))
                 row, box = row[earlier], box[earlier]
             apart = one_label[level][box] != label[row]
             row, box = row[apart], box[apart]
@@ -159,41 +164,69 @@ def passing_pairs(block, label, n, points, percent: int) -> tuple[np.ndarray, np
             row, box = row[passes], box[passes]
             if level == 0:
                 found.append((row, box))
+                held += len(row)
+                if held >= PAIRS_HELD:
+                    yield tuple(map(np.concatenate, zip(*found)))
+                    found, held = [], 0
             elif len(row):
                 first, end = begins[level][box], begins[level][box + 1]
                 frontier.append((np.repeat(row, end - first), ranges(first, end - first), level - 1))
-    if not found:
-        return np.empty(0, np.int64), np.empty(0, np.int64)
-    return np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found])
+    if held:
+        yield tuple(map(np.concatenate, zip(*found)))
+
+
+def best_partners(sweep: Callable[[], Iterator[tuple[np.ndarray, np.ndarray]]], node: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each row that has partners, its partner with most partners, and how many
+    those are. Pairs are found a second time if they are too many to hold."""
+    degree, chunks, last = np.zeros(len(node), np.int64), 0, []
+    for a, b in sweep():
+        degree += np.bincount(a, minlength=len(node)) + np.bincount(b, minlength=len(node))
+        chunks, last = chunks + 1, [(a, b)]
+    by_rank = np.lexsort((node, degree))
+    rank = np.empty(len(node), np.int64)
+    rank[by_rank] = np.arange(len(node))
+    best = np.full(len(node), -1)
+    for a, b in last if chunks < 2 else sweep():
+        np.maximum.at(best, a, rank[b])
+        np.maximum.at(best, b, rank[a])
+    a = np.flatnonzero(best >= 0)
+    b = by_rank[best[a]]
+    return a, b, degree[b]
+
+
+def in_parts(rows: DataFrame) -> DataFrame:
+    """Rows of ``shingle``, ``node`` and ``parts`` with the ``block`` to compare
+    them in and their ``side`` there: a block for each part, with side -1, and one
+    for each two parts."""
+    rows = rows.withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")).cast("int"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
+    block = F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other"))
+    side = F.when(F.col("part") == F.col("other"), -1).otherwise(F.col("part"))
+    return rows.select("node", "label", "n", "point", block.alias("block"), side.alias("side"))
 
 
 def block_pairs(rows: DataFrame, percent: int, best_only: bool) -> DataFrame:
     """Distinct pairs ``(a, b)`` of nodes to verify from rows of ``shingle``,
-    ``node``, ``label``, ``n`` and ``point``. With ``best_only`` each node that has
-    partners is ``a`` once, beside the partner that has most partners itself."""
+    ``parts``, ``node``, ``label``, ``n`` and ``point``. With ``best_only`` each
+    node that has partners is ``a`` once, beside the partner that has most
+    partners itself."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in group_tables(batches, "shingle", 4 * GROUPS):
-            shingle, node, label, n = (table.column(c).to_numpy() for c in ("shingle", "node", "label", "n"))
+        for table in group_tables(batches, "block", 4 * GROUPS):
+            block, side, node, label, n = (table.column(c).to_numpy() for c in ("block", "side", "node", "label", "n"))
             points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.uint8).reshape(-1, GROUPS)
-            order = np.lexsort((n, label, shingle))
-            shingle, node, n, points = shingle[order], node[order], n[order], points[order]
+            order = np.lexsort((n, label, block))
+            block, side, node, n, points = block[order], side[order], node[order], n[order], points[order]
             dense = np.unique(label[order], return_inverse=True)[1]
-            a, b = passing_pairs(shingle, dense, n, points, percent)
-            if best_only and len(a):
-                a, b = np.concatenate((a, b)), np.concatenate((b, a))
-                degree = np.bincount(a, minlength=len(n))
-                rank = np.empty(len(n), np.int64)
-                rank[np.lexsort((node, degree))] = np.arange(len(n))
-                order = np.lexsort((-rank[b], a))
-                a, b = a[order], b[order]
-                best = np.diff(a, prepend=-1) != 0
-                a, b = a[best], b[best]
-                pairs = np.stack([node[a], node[b], degree[b]], 1)
+            sweep = partial(passing_pairs, block, dense, side, n, points, percent)
+            if best_only:
+                a, b, partners = best_partners(sweep, node)
+                found = [np.stack([node[a], node[b], partners], 1)]
             else:
-                pairs = np.unique(np.sort(np.stack([node[a], node[b], np.full(len(a), np.iinfo(np.int64).max)], 1), 1), axis=0)
-            yield pa.RecordBatch.from_arrays([pa.array(column) for column in pairs.T], names=["a", "b", "partners"])
+                found = (np.unique(np.sort(np.stack([node[a], node[b], np.full(len(a), np.iinfo(np.int64).max)], 1), 1), axis=0) for a, b in sweep())
+            for pairs in found:
+                yield pa.RecordBatch.from_arrays([pa.array(column) for column in pairs.T], names=["a", "b", "partners"])
 
-    grouped = rows.repartition("shingle").sortWithinPartitions("shingle")
+    grouped = in_parts(rows).repartition("block").sortWithinPartitions("block")
     pairs = grouped.mapInArrow(run, "a bigint, b bigint, partners bigint")
     if best_only:
         return pairs.groupBy("a").agg(F.max_by("b", F.struct("partners", "b")).alias("b"))
@@ -242,7 +275,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     again = prefixes(texts, common, words, percent).repartition("shingle").distinct()
     members = [F.count("*"), F.expr("bit_xor(xxhash64(node))"), F.expr("bit_xor(xxhash64(node, 1))")]
     shared = again.groupBy("shingle").agg(F.struct(*members).alias("members"), members[0].alias("sets")).where("sets > 1")
-    shared = shared.groupBy("members").agg(F.min("shingle").alias("shingle")).select("shingle")
+    parts = F.ceil(F.first("sets") / PART).cast("int").alias("parts")
+    shared = shared.groupBy("members").agg(F.min("shingle").alias("shingle"), parts).select("shingle", "parts")
     blocks = materialize(again.join(shared, "shingle"), "blocks")
     nodes = rows.where("n > 0").groupBy("node").agg(
         F.min(F.struct("doc_id", "copy")).alias("first"), F.first("n").alias("n"), F.first("point").alias("point"))
@@ -255,7 +289,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     kept = materialize(kept.dropDuplicates(["node"]), "texts")
     links = verified(pairs, kept, words, percent).checkpoint()
     labels = connected_components(links).withColumnRenamed("node", "linked")
-    labelled = blocks.join(labels, F.col("node") == F.col("linked"), "left").select("shingle", "node", F.coalesce("label", "node").alias("label"))
+    labelled = blocks.join(labels, F.col("node") == F.col("linked"), "left").select(
+        "shingle", "parts", "node", F.coalesce("label", "node").alias("label"))
     apart = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
     rest = block_pairs(labelled.join(apart, "shingle").join(nodes, "node"), percent, False).join(
         pairs, ["a", "b"], "left_anti")

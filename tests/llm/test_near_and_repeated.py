@@ -4,6 +4,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from folioscope.llm import ngram_join, suffix_dedup
@@ -77,6 +78,22 @@ def test_near_duplicates(spark):
     assert sorted(map(tuple, got.collect())) == components(rows, 4, 85)
 
 
+def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "PART", 7)
+    test_near_duplicates(spark)
+
+
+def test_few_pairs_are_held_at_once(monkeypatch):
+    monkeypatch.setattr(ngram_join, "PAIRS_HELD", 1000)
+    monkeypatch.setattr(ngram_join, "PAIRS_AT_ONCE", 1000)
+    n, same = np.full(300, 100), np.zeros(300, np.int64)
+    sweep = lambda: ngram_join.passing_pairs(same, np.arange(300), same - 1, n, np.ones((300, ngram_join.GROUPS), np.uint8), 80)
+    sizes = [len(a) for a, _ in sweep()]
+    assert sum(sizes) == 300 * 299 // 2 and max(sizes) <= 2000
+    a, b, partners = ngram_join.best_partners(sweep, np.arange(300))
+    assert list(a) == list(range(300)) and set(b[:-1]) == {299} and b[-1] == 298 and set(partners) == {299}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert suffix_dedup.remove_repeats(none).count() == 0
