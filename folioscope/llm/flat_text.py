@@ -14,6 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 BLOCK_BYTES, TABLE_BYTES = 1 << 20, 48 << 20
@@ -66,6 +67,14 @@ def expanded(column) -> pa.Array:
     return pa.array([None if x is None else unpack(x) for x in column.to_pylist()], pa.large_binary()).cast(pa.large_string())
 
 
+def join_by_text(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
+    """``texts`` with the columns of ``found`` for the same ``doc_id`` and
+    ``copy``. Ids may be null."""
+    found = found.withColumnsRenamed({"doc_id": "_doc_id", "copy": "_copy"})
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.col("copy") == F.col("_copy"))
+    return texts.join(found, same, how).drop("_doc_id", "_copy")
+
+
 def group_tables(batches: Iterator[pa.RecordBatch], key: str, row_bytes: int) -> Iterator[pa.Table]:
     """Tables of whole groups from batches sorted by ``key``. Groups come
     together until their rows, at ``row_bytes`` each, reach ``TABLE_BYTES``."""

@@ -30,7 +30,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.llm.flat_text import SliceHashes, expanded, group_tables, mix, ranges, row_blocks, squeezed, text_bytes
+from folioscope.llm.flat_text import (
+    SliceHashes, expanded, group_tables, join_by_text, mix, ranges, row_blocks, squeezed, text_bytes,
+)
 from folioscope.operators.components import connected_components
 from folioscope.sources.workspace import ensure_checkpoint_dir, materialize
 
@@ -285,7 +287,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     best = materialize(block_pairs(blocks.join(nodes, "node").withColumn("label", F.col("node")), percent, True), "pairs")
     pairs = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     asked = nodes.join(best.select(F.col("a").alias("node")), "node", "left_semi").select("node", "first.*")
-    kept = squeezed(texts).join(asked, ["doc_id", "copy"]).select("node", "text")
+    kept = join_by_text(squeezed(texts), asked).select("node", "text")
     kept = materialize(kept.dropDuplicates(["node"]), "texts")
     links = verified(pairs, kept, words, percent).checkpoint()
     labels = connected_components(links).withColumnRenamed("node", "linked")

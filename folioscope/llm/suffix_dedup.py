@@ -34,7 +34,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from folioscope.llm.flat_text import (
-    BLOCK_BYTES, SliceHashes, expanded, group_tables, mix, ranges, row_blocks, squeezed, text_bytes,
+    BLOCK_BYTES, SliceHashes, expanded, group_tables, join_by_text, mix, ranges, row_blocks, squeezed, text_bytes,
 )
 from folioscope.sources.workspace import materialize
 
@@ -170,11 +170,15 @@ def transformed(contexts: DataFrame, length: int, gram: int, later: bool) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in group_tables(batches, "anchor", 4 * length):
-            anchor, rank_of, start = (table.column(c).to_numpy() for c in ("anchor", "doc_id", "start"))
+            anchor, start, copy = (table.column(c).to_numpy() for c in ("anchor", "start", "copy"))
+            known = table.column("doc_id").is_valid().to_numpy()
+            doc_id = table.column("doc_id").fill_null(0).to_numpy()
             left, windows = (table.column(c).to_numpy().astype(np.int64) for c in ("left", "windows"))
-            order = np.lexsort((start, table.column("copy").to_numpy(), rank_of))
+            place = (start, copy, doc_id, known)
+            order = np.lexsort(place)
             rank = np.empty(len(order), np.int64)
-            rank[order] = np.arange(len(order))
+            # rows equal in id and text are one occurrence
+            rank[order] = np.cumsum(np.any([np.diff(x[order].astype(np.int64), prepend=0) != 0 for x in place], axis=0))
             text = table.column("context").combine_chunks().cast(pa.large_binary())
             text = text.chunk(0) if isinstance(text, pa.ChunkedArray) else text
             offsets = np.frombuffer(text.buffers()[1], np.int64)[text.offset:text.offset + len(text)]
@@ -254,7 +258,7 @@ def with_context(kinds: DataFrame, texts: DataFrame, length: int) -> DataFrame:
                     [*same, *(fields.field(n) for n in names), pa.array(parts, pa.binary())], names=["doc_id", "copy", *names, "context"])
 
     schema = "doc_id bigint, copy int, anchor bigint, stretch bigint, left int, windows int, kinds bigint, start int, context binary"
-    joined = squeezed(texts).join(asked, ["doc_id", "copy"])
+    joined = join_by_text(squeezed(texts), asked)
     return joined.select("doc_id", "copy", "text", "asked").mapInArrow(run, schema)
 
 
@@ -283,8 +287,8 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, later: bool = False, m
     ``characters``, cut characters go whole, so that the rest is still UTF-8."""
     results = ["kept", "n_bytes", "n_removed", "n_spans"]
     names = [c for c in docs.columns if c not in (*results, "copy", "spans")]
-    rows = squeezed(docs.select(*names, F.hash("text").alias("copy"))).join(
-        repeated_spans(docs, length, later, most), ["doc_id", "copy"], "left").select(*names, "spans")
+    texts = squeezed(docs.select(*names, F.hash("text").alias("copy")))
+    rows = join_by_text(texts, repeated_spans(docs, length, later, most), "left").select(*names, "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -327,7 +331,7 @@ def removal_report(docs: DataFrame, length: int = LENGTH) -> DataFrame:
 def keep_first_passages(docs: DataFrame, length: int = LENGTH) -> DataFrame:
     """Documents without passages that an earlier place already has; ``n_chars``
     follows the text where there is such a column. Documents without an id come
-    first and stay whole."""
+    first."""
     others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
     cut = remove_repeats(docs.select("doc_id", "text", others), length, later=True, characters=True)
     changed = F.col("n_removed") > 0

@@ -50,6 +50,16 @@ def test_first_passages_stay_with_all_columns(spark):
     assert rows[2].n_chars == len(rows[2].text) < 10
 
 
+@pytest.mark.parametrize("later,most", [(False, 200_000), (True, 200_000), (True, 1)])
+def test_passages_of_documents_without_id(spark, later, most):
+    rng = random.Random(8)
+    passage = "".join(rng.choice("abcdefgh ") for _ in range(300))
+    rows = [(None, passage[:200]), (None, passage[:200]), (5, passage[50:250]), (6, "x" + passage[100:]), (7, passage[:200])]
+    got = suffix_dedup.remove_repeats(spark.createDataFrame(rows, DOCS).repartition(3), 40, later, most).collect()
+    removed = sorted((r.doc_id or 0, r.n_removed) for r in got)
+    assert removed == ([(0, 0), (0, 0), (5, 150), (6, 150), (7, 200)] if later else [(0, 200), (0, 200), (5, 200), (6, 150), (7, 200)])
+
+
 def components(rows, words, percent):
     sets = []
     for _, text in rows:
@@ -78,6 +88,14 @@ def test_near_duplicates(spark):
     assert sorted(map(tuple, got.collect())) == components(rows, 4, 85)
 
 
+def test_near_copies_of_a_text_without_id(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, near = " ".join(words), " ".join([*words[:-1], "end"])
+    rows = [(None, text), (7, text), (9, near)]
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, DOCS), 4, 85).collect()
+    assert {(r.doc_id, r.component_id) for r in got} == {(None, 7), (7, 7), (9, 7)}
+
+
 def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "PART", 7)
     test_near_duplicates(spark)
