@@ -1,6 +1,8 @@
 """Document fingerprints by winnowing, in built-in column functions only.
 
-A text is cut into pieces of up to eight characters that never span white space.
+A word of up to eight characters is one piece. A longer run without white space has
+a piece of eight characters at each of its positions, so that passages match at any
+offset, also in languages that don't part words.
 Every run of ``GRAM`` pieces is hashed, and of each ``WINDOW`` hashes in a row
 the least is kept, the rightmost of equals. Texts that share ``GRAM + WINDOW - 1``
 pieces in a row therefore share a fingerprint, and its position says where.
@@ -13,7 +15,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 GRAM, WINDOW = 4, 8
-PIECE = r"\S{1,8}"
+PIECE = r"(?=(\S{1,8}))(?:\S(?=\S{8})|\S+)"
 _BITS = 31
 _LAST = (1 << _BITS) - 1
 
@@ -30,7 +32,7 @@ def _ahead(values: Column, i: Column, n: int) -> list[Column]:
 def packed(text: Column) -> Column:
     """The chosen hashes of a text with their positions, as packed numbers. Null
     and blank texts have none; texts of fewer pieces than a run have one."""
-    pieces = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), lambda x: F.xxhash64(x))
+    pieces = F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(1)), lambda x: F.xxhash64(x))
 
     def grams(hashes: Column) -> Column:
         def pack(x: Column, i: Column) -> Column:

@@ -57,6 +57,14 @@ def test_fingerprints_match_a_plain_winnowing(spark):
     assert {p.hash for p in rows[3].p} <= set(chosen.values())
 
 
+def test_fingerprints_match_at_any_offset(spark):
+    rng = np.random.default_rng(2)
+    text = "".join(map(chr, rng.integers(0x4E00, 0x9FA5, 2000)))  # made up, stands for a text without spaces
+    a, b = (set(r.h) for r in spark.createDataFrame([(text,), ("x" + text,)], "t string").select(
+        fingerprints.hashes(fingerprints.packed(F.col("t"))).alias("h")).collect())
+    assert len(a & b) >= len(a) - 2 > 200
+
+
 def test_quality_of_held_out_texts(spark):
     good, bad = "Plain words in a row, number {}. And more of them follow here.", "BUY NOW!! {} CHEAP!! BUY NOW!! CHEAP!!"
     docs = spark.range(600).select(F.col("id").alias("doc_id"), F.when(F.col("id") % 4 == 0, F.format_string(bad.replace("{}", "%d"), "id")).otherwise(
