@@ -3,13 +3,14 @@
 Given rules decide first. For the rest, what the rules decided is the labelled
 material of a tree of path templates for every host:
 
-* Going down the path, a segment that recurs under its parent stays as it is, and
-  one that varies becomes the wildcard ``*``.
+* Going down the whole path, a segment that ``LEAST_PAGES`` pages share under its
+  parent stays as it is, and a rarer one becomes the wildcard ``*``.
 * Branches of one parent are merged where their shares of blocked pages don't
   differ more than chance allows.
 * A template is blocked if its smoothed share of blocked pages reaches
   ``BLOCKED``. Smoothing draws templates with few labelled pages towards their
-  host, and hosts towards all pages.
+  host, and hosts towards all others. There each template counts once, so that one
+  large section doesn't decide for the rest of its host.
 
 Everything is counted before it is shuffled, so a host may hold any share of
 the pages.
@@ -22,8 +23,7 @@ from folioscope.sources.workspace import ensure_checkpoint_dir
 
 #: (rule, verdict): a host, with its subdomains, and the start of a path.
 RULES = (("org/", "allow"), ("example.org/es/", "block"), ("example.org/en/1", "block"), ("com/fr/", "allow"), ("com/de/", "block"))
-DEPTH = 6
-LEAST_PAGES, LEAST_SHARE = 5, 0.02
+LEAST_PAGES = 5
 SMOOTHING, DIFFERENT, BLOCKED = 10.0, 1.96, 0.5
 UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -46,23 +46,25 @@ def matching_rule(host: Column, path: Column, rules=RULES) -> tuple[Column, Colu
     return rule, verdict
 
 
-def with_templates(pages: DataFrame, depth: int = DEPTH) -> DataFrame:
-    """Adds ``template`` to pages with ``host`` and ``path``. What lies below
-    ``depth`` segments doesn't count."""
+def with_templates(pages: DataFrame) -> DataFrame:
+    """Adds ``template`` to pages with ``host`` and ``path``."""
     ensure_checkpoint_dir(pages.sparkSession)
     segments = F.filter(F.split("path", "/"), lambda x: x != "")
     rows = pages.withColumn("segments", segments).withColumn("template", F.lit("/"))
-    deepest = rows.agg(F.max(F.size("segments"))).first()[0] or 0
-    for level in range(min(depth, deepest)):
-        rows = rows.withColumn("segment", F.get("segments", F.lit(level)))
-        counts = rows.where("segment is not null").groupBy("host", "template", "segment").agg(F.count("*").alias("pages"))
-        parents = counts.groupBy("host", "template").agg(F.sum("pages").alias("total"))
-        recurring = counts.where(F.col("pages") >= LEAST_PAGES).join(parents, ["host", "template"]).where(
-            F.col("pages") >= LEAST_SHARE * F.col("total")).select("host", "template", "segment", F.lit(True).alias("recurs"))
-        rows = rows.join(recurring, ["host", "template", "segment"], "left")
+    level = 0
+    while True:
+        below = rows.withColumn("segment", F.get("segments", F.lit(level))).where("segment is not null")
+        recurring = below.groupBy("host", "template", "segment").agg(F.count("*").alias("pages")).where(F.col("pages") >= LEAST_PAGES)
+        # a parent of fewer pages has only wildcards below
+        if below.groupBy("host", "template").count().where(F.col("count") >= LEAST_PAGES).isEmpty():
+            break
+        recurring = recurring.select("host", "template", "segment", F.lit(True).alias("recurs"))
+        rows = rows.withColumn("segment", F.get("segments", F.lit(level))).join(recurring, ["host", "template", "segment"], "left")
         step = F.when(F.col("segment").isNull(), "").when(F.col("recurs"), F.concat("segment", F.lit("/"))).otherwise("*/")
         rows = rows.withColumn("template", F.concat("template", step)).drop("segment", "recurs").checkpoint()
-    return rows.drop("segments")
+        level += 1
+    rest = F.repeat(F.lit("*/"), F.greatest(F.size("segments") - level, F.lit(0)))
+    return rows.withColumn("template", F.concat("template", rest)).drop("segments")
 
 
 def template_verdicts(pages: DataFrame) -> DataFrame:
@@ -82,7 +84,7 @@ def template_verdicts(pages: DataFrame) -> DataFrame:
     branches = branches.withColumn("known_any", F.col("labelled") > 0)
     merged = branches.groupBy("host", "parent", "known_any", "branch").agg(
         F.sum("blocked").alias("b"), F.sum("labelled").alias("n"), F.collect_list("template").alias("templates"))
-    hosts = templates.groupBy("host").agg(F.sum("blocked").alias("host_b"), F.sum("labelled").alias("host_n"))
+    hosts = templates.groupBy("host").agg(F.coalesce(F.sum(share), F.lit(0.0)).alias("host_b"), F.count(share).alias("host_n"))
     everywhere = hosts.agg(((F.coalesce(F.sum("host_b"), F.lit(0)) + 1) / (F.coalesce(F.sum("host_n"), F.lit(0)) + 2)).alias("x")).first().x
     host_share = (F.col("host_b") + SMOOTHING * everywhere) / (F.col("host_n") + SMOOTHING)
     purity = (F.col("b") + SMOOTHING * host_share) / (F.col("n") + SMOOTHING)

@@ -29,6 +29,15 @@ def test_urls(spark):
     assert rows[50].template == "/item/*/"
 
 
+def test_one_section_does_not_decide_for_its_host(spark):
+    urls = [f"http://shop.com/{part}/{i}" for part, n in (("de", 300), ("fr", 20), *((f"s{j}", 6) for j in range(58))) for i in range(n)]
+    urls += [f"http://a.org/{i}" for i in range(20)] + [f"http://deep.com/1/2/3/4/5/6/7/{part}/{i}" for part in "xy" for i in range(6)]
+    rows = url_filter.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")).collect()
+    templates = {r.template: r.verdict for r in rows}
+    assert {templates[f"/s{j}/*/"] for j in range(58)} == {"allow"} and templates["/de/*/"] == "block"
+    assert {"/1/2/3/4/5/6/7/x/*/", "/1/2/3/4/5/6/7/y/*/"} <= set(templates)
+
+
 def test_hilbert_curve_visits_neighbours():
     cells = np.stack(np.meshgrid(*[np.arange(8)] * 3), -1).reshape(-1, 3)
     index = sharding.curve_index(cells, 3)
