@@ -75,6 +75,14 @@ def join_by_text(texts: DataFrame, found: DataFrame, how: str = "inner") -> Data
     return texts.join(found, same, how).drop("_doc_id", "_copy")
 
 
+def without_texts(docs: DataFrame, found: DataFrame) -> DataFrame:
+    """``docs`` without the texts that ``found`` has by ``doc_id`` and ``copy``.
+    Other texts of the same id stay."""
+    found = found.select(F.col("doc_id").alias("_doc_id"), F.col("copy").alias("_copy")).distinct()
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_copy"))
+    return docs.join(found, same, "left_anti")
+
+
 def group_tables(batches: Iterator[pa.RecordBatch], key: str, row_bytes: int) -> Iterator[pa.Table]:
     """Tables of whole groups from batches sorted by ``key``. Groups come
     together until their rows, at ``row_bytes`` each, reach ``TABLE_BYTES``."""

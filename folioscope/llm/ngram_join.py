@@ -32,6 +32,7 @@ from pyspark.sql import functions as F
 
 from folioscope.llm.flat_text import (
     SliceHashes, expanded, group_tables, join_by_text, mix, ranges, row_blocks, squeezed, text_bytes,
+    without_texts,
 )
 from folioscope.operators.components import connected_components
 from folioscope.sources.workspace import ensure_checkpoint_dir, materialize
@@ -93,10 +94,10 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
                     pa.array(node), pa.array([p.tobytes() for p in points], pa.binary()), nothing, nothing], names=names)
         heavy = np.argpartition(-seen, HEAVY_PER_TASK)[:HEAVY_PER_TASK]
         yield pa.RecordBatch.from_arrays([
-            pa.array([None], pa.int64()), pa.array([None], pa.int32()), pa.array([None], pa.int64()), pa.array([None], pa.int64()),
+            pa.array([None], pa.int64()), pa.array([None], pa.int64()), pa.array([None], pa.int64()), pa.array([None], pa.int64()),
             pa.array([None], pa.binary()), pa.array([heavy]), pa.array([seen[heavy]])], names=names)
 
-    return texts.mapInArrow(run, "doc_id bigint, copy int, n bigint, node bigint, point binary, buckets array<bigint>, counts array<bigint>")
+    return texts.mapInArrow(run, "doc_id bigint, copy bigint, n bigint, node bigint, point binary, buckets array<bigint>, counts array<bigint>")
 
 
 def prefixes(texts: DataFrame, common: np.ndarray, words: int, percent: int) -> DataFrame:
@@ -257,16 +258,16 @@ def verified(pairs: DataFrame, texts: DataFrame, words: int, percent: int) -> Da
     return joined.select("a", "b", "a_text", "b_text").mapInArrow(run, "a bigint, b bigint")
 
 
-def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """For every row of ``docs``: ``doc_id``, ``n_shingles`` and
-    ``component_id``, the smallest id that links of at least ``percent``
-    likeness lead to.
+def linked_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """For every row of ``docs``: ``doc_id``, ``copy`` (a hash that tells texts of
+    one id apart), ``n_shingles`` and ``group``, which links of at least
+    ``percent`` likeness lead to.
 
     Null and empty texts, and texts of white space, have no shingles and are
     linked with nothing. Repeated rows are linked like any equal texts.
     """
     ensure_checkpoint_dir(docs.sparkSession)
-    texts = docs.select("doc_id", F.hash("text").alias("copy"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.coalesce("text", F.lit("")).alias("text"))
     signed = materialize(signatures(texts, words), "signatures")
     rows = signed.where("node is not null")
     heavy = signed.where("buckets is not null").select(F.explode(F.arrays_zip("buckets", "counts")).alias("x")).groupBy("x.buckets").agg(
@@ -299,16 +300,24 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataF
     links = links.unionByName(verified(rest, kept, words, percent))
     labels = connected_components(links)
 
-    members = rows.select("doc_id", "n", "node").join(labels, "node", "left")
+    members = rows.select("doc_id", "copy", "n", "node").join(labels, "node", "left")
     group = F.when(F.col("n") > 0, F.coalesce("label", "node"))
-    members = members.select("doc_id", F.col("n").alias("n_shingles"), group.alias("group"))
+    return members.select("doc_id", "copy", F.col("n").alias("n_shingles"), group.alias("group"))
+
+
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """For every row of ``docs``: ``doc_id``, ``n_shingles`` and
+    ``component_id``, the smallest id of its group."""
+    members = linked_texts(docs, words, percent)
     lowest = members.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("lowest"))
     return members.join(lowest, "group", "left").select("doc_id", "n_shingles", F.coalesce("lowest", "doc_id").alias("component_id"))
 
 
 def keep_first_of_group(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
-    """One document of each group of near duplicates, the one of smallest id. Of
-    rows with equal ids and texts one stays."""
-    later = near_duplicates(docs, words, percent).where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(later, "doc_id", "left_anti").withColumn("_text_hash", F.xxhash64("text"))
-    return kept.dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns)
+    """One document of each group of near duplicates, the one of smallest id; those
+    without an id come last. Of rows with equal ids and texts one stays."""
+    members = linked_texts(docs, words, percent).where("group is not null")
+    place = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), "copy")
+    first = members.groupBy("group").agg(F.min(place).alias("first"))
+    kept = without_texts(docs, members.join(first, "group").where(place > F.col("first")))
+    return kept.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns)

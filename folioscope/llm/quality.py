@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folioscope.llm.flat_text import SliceHashes, mix, row_blocks, text_bytes
+from folioscope.llm.flat_text import SliceHashes, mix, row_blocks, text_bytes, without_texts
 from folioscope.sources.workspace import ensure_checkpoint_dir
 
 MAX_LABELLED = 20_000
@@ -82,17 +82,20 @@ def form_features(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 
 def with_features(docs: DataFrame) -> DataFrame:
-    """``doc_id`` and the ``features`` of every whole text; null is empty."""
+    """``doc_id``, ``copy`` (a hash that tells texts of one id apart) and the
+    ``features`` of every whole text; null is empty."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            data, offsets = text_bytes(batch.column(1))
+            data, offsets = text_bytes(batch.column(2))
             for first, end in row_blocks(offsets):
                 values = form_features(data, offsets[first:end + 1])
                 lists = pa.ListArray.from_arrays(
                     pa.array(np.arange(end - first + 1, dtype=np.int32) * len(FEATURES)), pa.array(values.ravel()))
-                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, end - first), lists], names=["doc_id", "features"])
+                same = [batch.column(c).slice(first, end - first) for c in (0, 1)]
+                yield pa.RecordBatch.from_arrays([*same, lists], names=["doc_id", "copy", "features"])
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id bigint, features array<float>")
+    return docs.select("doc_id", F.xxhash64("text").alias("copy"), "text").mapInArrow(
+        run, "doc_id bigint, copy bigint, features array<float>")
 
 
 def shallow_tree(gradient: np.ndarray, weight: np.ndarray, depth: int = 2) -> np.ndarray:
@@ -181,9 +184,8 @@ def held_out(doc_id: str = "doc_id"):
     return F.coalesce(F.crc32(F.col(doc_id).cast("string")) % 3 == 1, F.lit(False))
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id``, ``held_out``, ``score`` (0 to 1) and ``predicted`` of every
-    document. Labels are learnt from rows that aren't held out; null labels and
+def scored_texts(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``copy`` and ``score`` (0 to 1) of every document. Labels are learnt from rows that aren't held out; null labels and
     labels of absent documents are ignored. Repeated rows are scored alike."""
     ensure_checkpoint_dir(docs.sparkSession)
     features = with_features(docs).checkpoint()
@@ -194,14 +196,19 @@ def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values = batch.column(1).flatten().to_numpy().reshape(-1, len(FEATURES))
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(model.score(values))], names=["doc_id", "score"])
+            values = batch.column(2).flatten().to_numpy().reshape(-1, len(FEATURES))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(model.score(values))], names=["doc_id", "copy", "score"])
+
+    return features.mapInArrow(score, "doc_id bigint, copy bigint, score double")
 
-    return features.mapInArrow(score, "doc_id bigint, score double").select(
+
+def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """``doc_id``, ``held_out``, ``score`` and ``predicted`` of every document."""
+    return scored_texts(docs, labels).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, least: float = 0.5) -> DataFrame:
     """The documents that score at least ``least``, with all their columns."""
-    poor = score_documents(docs, labels).where(F.col("score") < least).select("doc_id").distinct()
-    return docs.join(poor, "doc_id", "left_anti").select(docs.columns)
+    return without_texts(docs, scored_texts(docs, labels).where(F.col("score") < least))

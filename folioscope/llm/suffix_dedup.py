@@ -113,7 +113,7 @@ def anchored(docs: DataFrame, length: int, gram: int) -> DataFrame:
                         pc.if_else(pa.array(again > 0), more, None),
                     ], names=names)
 
-    return docs.mapInArrow(run, "doc_id bigint, copy int, start int, windows int, left int, anchor bigint, stretch bigint, more array<int>")
+    return docs.mapInArrow(run, "doc_id bigint, copy bigint, start int, windows int, left int, anchor bigint, stretch bigint, more array<int>")
 
 
 def shared_columns(group, rank, left, windows, data, offsets, length: int, gram: int, later: bool) -> np.ndarray:
@@ -218,7 +218,7 @@ def repeated_spans(docs: DataFrame, length: int = LENGTH, later: bool = False, m
     Rows equal in id and text then count as one occurrence.
     """
     gram = min(GRAM, max(4, length // 4))
-    texts = docs.select("doc_id", F.hash("text").alias("copy"), F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select("doc_id", F.xxhash64("text").alias("copy"), F.coalesce("text", F.lit("")).alias("text"))
     found = anchored(texts, length, gram)
     times = 1 + F.when(F.col("more").isNull(), 0).otherwise(F.size("more"))
     again = found.groupBy("anchor").agg(F.sum(times).alias("n")).where("n > 1").select("anchor")
@@ -257,7 +257,7 @@ def with_context(kinds: DataFrame, texts: DataFrame, length: int) -> DataFrame:
                 yield pa.RecordBatch.from_arrays(
                     [*same, *(fields.field(n) for n in names), pa.array(parts, pa.binary())], names=["doc_id", "copy", *names, "context"])
 
-    schema = "doc_id bigint, copy int, anchor bigint, stretch bigint, left int, windows int, kinds bigint, start int, context binary"
+    schema = "doc_id bigint, copy bigint, anchor bigint, stretch bigint, left int, windows int, kinds bigint, start int, context binary"
     joined = join_by_text(squeezed(texts), asked)
     return joined.select("doc_id", "copy", "text", "asked").mapInArrow(run, schema)
 
@@ -287,7 +287,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, later: bool = False, m
     ``characters``, cut characters go whole, so that the rest is still UTF-8."""
     results = ["kept", "n_bytes", "n_removed", "n_spans"]
     names = [c for c in docs.columns if c not in (*results, "copy", "spans")]
-    texts = squeezed(docs.select(*names, F.hash("text").alias("copy")))
+    texts = squeezed(docs.select(*names, F.xxhash64("text").alias("copy")))
     rows = join_by_text(texts, repeated_spans(docs, length, later, most), "left").select(*names, "spans")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

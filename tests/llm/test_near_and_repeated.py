@@ -96,6 +96,14 @@ def test_near_copies_of_a_text_without_id(spark):
     assert {(r.doc_id, r.component_id) for r in got} == {(None, 7), (7, 7), (9, 7)}
 
 
+def test_other_text_of_a_dropped_id_stays(spark):
+    words = [f"w{i}" for i in range(100)]
+    text, near, other = " ".join(words), " ".join([*words[:-1], "end"]), "quite another text of the same id"
+    rows = [(1, text), (2, near), (2, other), (None, near), (None, None)]
+    got = ngram_join.keep_first_of_group(spark.createDataFrame(rows, DOCS)).collect()
+    assert {tuple(r) for r in got} == {(1, text), (2, other), (None, None)} and len(got) == 3
+
+
 def test_large_blocks_are_compared_in_parts(spark, monkeypatch):
     monkeypatch.setattr(ngram_join, "PART", 7)
     test_near_duplicates(spark)

@@ -81,6 +81,8 @@ def test_quality_of_held_out_texts(spark):
     labels = docs.select("doc_id", (F.col("doc_id") % 4 != 0).cast("int").alias("quality"))
     scored = quality.score_documents(docs, labels).where("held_out").collect()
     assert np.mean([r.predicted == int(r.doc_id % 4 != 0) for r in scored]) > 0.98
+    twice = docs.unionByName(spark.createDataFrame([(0, good.format(7))], "doc_id long, text string"))
+    assert [r.text for r in quality.keep_good(twice, labels).where("doc_id = 0").collect()] == [good.format(7)]
     odd = spark.createDataFrame([(1, None), (1, ""), (None, "x")], "doc_id long, text string")
     assert [r.score for r in quality.score_documents(odd, labels.limit(0)).collect()] == [0.5] * 3
 
