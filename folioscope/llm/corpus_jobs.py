@@ -8,7 +8,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from folioscope.llm import bpe, neighbours, ngram_join, packing, quality, sharding, suffix_dedup, url_filter
+from folioscope.llm import (
+    bpe, filter_audit, license_scan, neighbours, ngram_join, packing, quality, sharding, suffix_dedup, url_filter,
+)
 from folioscope.sources.tables import table_path
 
 
@@ -58,3 +60,13 @@ def score_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one."""
     return neighbours.search_embeddings(_table(spark, data_dir, "embeddings"))
+
+
+def audit_filters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five common filters remove from each source, in every order."""
+    return filter_audit.audit_filters(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that each document names or holds."""
+    return license_scan.scan_licenses(_table(spark, data_dir, "documents"))
