@@ -1,28 +1,14 @@
 """Community ratings kept current from a stream of rating files.
 
-The stream holds a running histogram of explicit ratings per (ISBN,
-rating) in Spark's state store. In update mode each micro-batch delivers
-the cells whose totals changed; ``foreachBatch`` upserts them into a
-bucketed histogram table and recomputes the community rows of the touched
-buckets. Totals, not increments, are written, so a micro-batch replayed
-after a failure leaves the same tables, and the stream checkpoint makes a
-restart resume where it stopped.
-
-Vote counts only grow, so an ISBN that reached the vote minimum never
-leaves the table, and rewriting the buckets that hold changed ISBNs is
-enough.
+Every micro-batch is merged into the community state under its batch number. The
+state remembers the batches it holds, so one replayed after a failure counts once,
+and the stream's checkpoint makes a restart resume where it stopped.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, StructField, StructType
 
-from folioscope.operators.community import community_from_histogram, explicit_ratings
-from folioscope.schemas import COMMUNITY
 from folioscope.sources.tables import RATINGS_SCHEMA
-from folioscope.streaming.state_tables import bucket_of, read_keyed, upsert, write_buckets
-
-BUCKETED_COMMUNITY = StructType(COMMUNITY.fields + [StructField("bucket", IntegerType())])
+from folioscope.streaming.incremental import community_table, merge_ratings
 
 
 def rating_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1) -> DataFrame:
@@ -34,41 +20,18 @@ def rating_stream(spark: SparkSession, source_dir: str, files_per_batch: int = 1
     )
 
 
-def community_paths(work_dir: str) -> dict:
-    return {
-        "histogram": f"{work_dir}/rating_histogram",
-        "community": f"{work_dir}/community_ratings",
-        "checkpoint": f"{work_dir}/_stream_checkpoint",
-    }
-
-
-def refresh_community_buckets(hist_buckets: DataFrame, community_path: str) -> None:
-    """Recompute the community rows of the given histogram buckets and
-    replace those buckets of the community table."""
-    rows = community_from_histogram(hist_buckets.drop("bucket"), "isbn").withColumn(
-        "bucket", bucket_of("isbn")
-    )
-    write_buckets(rows, community_path)
-
-
 def run_community_stream(spark: SparkSession, source_dir: str, work_dir: str,
                          files_per_batch: int = 1) -> DataFrame:
     """Process every rating file now in ``source_dir`` (resuming from the
     checkpoint under ``work_dir``) and return the community table."""
-    paths = community_paths(work_dir)
-    e = explicit_ratings(rating_stream(spark, source_dir, files_per_batch))
-    cells = e.groupBy(F.col("isbn_clean").alias("isbn"), "rating").agg(F.count(F.lit(1)).alias("cnt"))
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        merged = upsert(paths["histogram"], batch.withColumn("bucket", bucket_of("isbn")), ["isbn", "rating"])
-        refresh_community_buckets(merged, paths["community"])
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        merge_ratings(batch.sparkSession, work_dir, batch, f"stream-{batch_id}")
 
     query = (
-        cells.writeStream.outputMode("update")
-        .foreachBatch(apply)
-        .option("checkpointLocation", paths["checkpoint"])
+        rating_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(merge)
+        .option("checkpointLocation", f"{work_dir}/_stream_checkpoint")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return read_keyed(spark, paths["community"], BUCKETED_COMMUNITY).select(*COMMUNITY.names)
+    return community_table(spark, work_dir)

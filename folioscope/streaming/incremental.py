@@ -1,145 +1,93 @@
-"""Incremental maintenance of community ratings and master.
-
-Community state is the rating histogram, kept as one delta per merged
-batch: ``(bucket, batch_id, isbn, rating, cnt)`` partitioned by bucket and
-batch. Merging a batch writes its delta into its own partitions - merging
-the same batch again rewrites identical files, so it changes nothing - and
-recomputes the community rows of the buckets it touched from all their
-deltas. Buckets without new ratings are not read or rewritten.
-
-``compact_histogram`` folds all deltas into one base batch. It writes a new
-folder and then appends a line to ``histogram_versions``, which names the
-current folder and the batches folded into it, so a stop in between loses
-nothing and a batch that comes again isn't counted twice.
-
-Every merge appends the ISBNs that it changes to ``changed_isbns`` before it
-changes them. Master is kept bucketed by book_key; a refresh recomputes the
-books of all ISBNs whose merge isn't yet listed in ``applied_merges``, upserts
-them and lists those merges. So a job that stops at any point is finished by
-running it again. One job at a time may change a state folder.
-"""
+"""Community ratings and master, kept current as ratings arrive.
+
+The community state has one row per rated ISBN: how often it got each rating, and
+the community statistics that follow, null below the vote minimum. Merging a batch
+adds its ratings to the rows of its own ISBNs. The batch's name becomes part of the
+state in the same step, so merging it again changes nothing.
 
-import uuid
+Each row knows the version in which it last changed. A refresh of master takes the
+ISBNs changed since the version that master holds, and reads only their buckets.
+So a job that stops at any point is finished by running it again.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from folioscope.operators.community import COMMUNITY_COLUMNS, community_from_histogram, isbn_histogram
 from folioscope.operators.master import MASTER_COLUMNS, build_master
-from folioscope.schemas import MASTER
-from folioscope.sources.workspace import ensure_checkpoint_dir
-from folioscope.streaming.community_stream import BUCKETED_COMMUNITY
-from folioscope.streaming.state_tables import bucket_of, read_keyed, upsert, write_buckets
-
-DELTA_SCHEMA = StructType([
-    StructField("isbn", StringType()), StructField("rating", LongType()), StructField("cnt", LongType()),
-    StructField("bucket", IntegerType()), StructField("batch_id", StringType()),
-])
-VERSION_SCHEMA = StructType([
-    StructField("version", LongType()), StructField("folder", StringType()),
-    StructField("batches", ArrayType(StringType())),
-])
-CHANGED_SCHEMA = StructType([StructField("isbn", StringType()), StructField("merge_id", StringType())])
-APPLIED_SCHEMA = StructType([StructField("merge_id", StringType())])
-BUCKETED_MASTER = StructType(MASTER.fields + [StructField("bucket", IntegerType())])
-
-
-def _current_version(spark: SparkSession, state_dir: str) -> tuple[int, str, list[str]]:
-    """Number and folder of the current histogram, and the batches in its base."""
-    last = read_keyed(spark, f"{state_dir}/histogram_versions", VERSION_SCHEMA).orderBy(F.desc("version")).first()
-    return tuple(last) if last else (0, "histogram_deltas", [])
+from folioscope.operators.rating_stats import merge_histograms
+from folioscope.schemas import COMMUNITY, MASTER
+from folioscope.sources.workspace import materialize
+from folioscope.streaming.state_tables import KeyedTable
+
+CELLS = ArrayType(StructType([StructField("rating", LongType()), StructField("cnt", LongType())]))
+STATE = StructType([*COMMUNITY, StructField("cells", CELLS), StructField("changed_in", LongType())])
+
+
+def community_state(spark: SparkSession, state_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_dir}/community_state", STATE, ["isbn"])
+
+
+def master_state(spark: SparkSession, state_dir: str) -> KeyedTable:
+    return KeyedTable(spark, f"{state_dir}/master_state", MASTER, ["book_key"])
 
 
 def merge_ratings(spark: SparkSession, state_dir: str, ratings: DataFrame, batch_id: str) -> DataFrame:
     """Merge a batch of raw rating rows into the community state under
     ``state_dir``. Returns the ISBNs whose community row was inserted or
     changed by this merge."""
-    ensure_checkpoint_dir(spark)
-    _, folder, folded = _current_version(spark, state_dir)
-    delta_path = f"{state_dir}/{folder}"
-    community_path = f"{state_dir}/community_ratings"
-    delta = (
-        isbn_histogram(ratings)
-        .withColumn("bucket", bucket_of("isbn"))
-        .withColumn("batch_id", F.lit(batch_id))
-        .persist()
-    )
-    if batch_id not in folded:
-        (
-            delta.repartition("bucket").write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket", "batch_id")
-            .parquet(delta_path)
-        )
-    touched = delta.select("bucket").distinct()
-    hist = (
-        read_keyed(spark, delta_path, DELTA_SCHEMA)
-        .join(F.broadcast(touched), "bucket", "left_semi")
-        .groupBy("isbn", "rating")
-        .agg(F.sum("cnt").alias("cnt"))
-    )
-    rows = community_from_histogram(hist, "isbn").withColumn("bucket", bucket_of("isbn")).persist()
-    old = read_keyed(spark, community_path, BUCKETED_COMMUNITY).join(F.broadcast(touched), "bucket", "left_semi")
-    cols = list(COMMUNITY_COLUMNS)
-    merge_id = uuid.uuid4().hex
-    changed = rows.select(*cols).exceptAll(old.select(*cols)).select("isbn").distinct()
-    changed.withColumn("merge_id", F.lit(merge_id)).write.mode("append").parquet(f"{state_dir}/changed_isbns")
-    write_buckets(rows, community_path)
-    rows.unpersist()
-    delta.unpersist()
-    written = read_keyed(spark, f"{state_dir}/changed_isbns", CHANGED_SCHEMA)
-    return written.where(F.col("merge_id") == merge_id).select("isbn")
-
-
-def community_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_keyed(spark, f"{state_dir}/community_ratings", BUCKETED_COMMUNITY).select(*COMMUNITY_COLUMNS)
+    state = community_state(spark, state_dir)
+    before = state.current()
+    if batch_id not in before.labels:
+        new = materialize(isbn_histogram(ratings), "new_ratings")
+        state.upsert(state_rows(state, new, before.number + 1), batch_id)
+    return changed_isbns(state, before.number).where("bc_rating_count is not null").select("isbn")
 
 
-def compact_histogram(spark: SparkSession, state_dir: str) -> None:
-    """Fold all histogram deltas into one base batch, in a new folder. The old
-    folder is left for jobs that still read it."""
-    version, folder, folded = _current_version(spark, state_dir)
-    deltas = read_keyed(spark, f"{state_dir}/{folder}", DELTA_SCHEMA)
-    batches = {r.batch_id for r in deltas.select("batch_id").distinct().collect()}
-    new = f"histogram_{uuid.uuid4().hex[:12]}"
-    summed = deltas.groupBy("bucket", "isbn", "rating").agg(F.sum("cnt").alias("cnt")).withColumn("batch_id", F.lit(new))
-    summed.repartition("bucket").write.partitionBy("bucket", "batch_id").parquet(f"{state_dir}/{new}")
-    line = [(version + 1, new, sorted(batches | set(folded)))]
-    spark.createDataFrame(line, VERSION_SCHEMA).coalesce(1).write.mode("append").parquet(f"{state_dir}/histogram_versions")
+def state_rows(state: KeyedTable, change: DataFrame, version: int) -> DataFrame:
+    """The state of the ISBNs in ``change`` once its counts per (isbn, rating) are
+    added. Counts below zero take ratings away."""
+    held = state.matching(change).select("isbn", F.inline("cells"))
+    cells = merge_histograms(held, change, keys=["isbn"]).where("cnt > 0")
+    listed = cells.groupBy("isbn").agg(F.sort_array(F.collect_list(F.struct("rating", "cnt"))).alias("cells"))
+    return listed.join(community_from_histogram(cells), "isbn", "left").withColumn("changed_in", F.lit(version))
 
 
-def _pending(spark: SparkSession, state_dir: str) -> DataFrame:
-    """Changed ISBNs of merges that master doesn't hold yet."""
-    ensure_checkpoint_dir(spark)
-    applied = read_keyed(spark, f"{state_dir}/applied_merges", APPLIED_SCHEMA)
-    return read_keyed(spark, f"{state_dir}/changed_isbns", CHANGED_SCHEMA).join(applied, "merge_id", "left_anti").checkpoint()
+def changed_isbns(state: KeyedTable, since: int) -> DataFrame:
+    """State rows changed after version ``since``."""
+    return state.rows(since).where(F.col("changed_in") > since)
 
 
-def _mark_applied(pending: DataFrame, state_dir: str) -> None:
-    pending.select("merge_id").distinct().write.mode("append").parquet(f"{state_dir}/applied_merges")
+def community_table(spark: SparkSession, state_dir: str) -> DataFrame:
+    rows = community_state(spark, state_dir).rows().select(*COMMUNITY_COLUMNS)
+    return rows.where("bc_rating_count is not null")
 
 
 def master_table(spark: SparkSession, state_dir: str) -> DataFrame:
-    return read_keyed(spark, f"{state_dir}/master", BUCKETED_MASTER).select(*MASTER_COLUMNS)
+    return master_state(spark, state_dir).rows().select(*MASTER_COLUMNS)
 
 
 def write_master(spark: SparkSession, state_dir: str, books: DataFrame) -> DataFrame:
     """Build and write the whole master table from the community state."""
-    pending = _pending(spark, state_dir)
-    master = build_master(books, community_table(spark, state_dir))
-    write_buckets(master.withColumn("bucket", bucket_of("book_key")), f"{state_dir}/master")
-    _mark_applied(pending, state_dir)
+    version = community_state(spark, state_dir).current().number
+    master_state(spark, state_dir).replace(build_master(books, community_table(spark, state_dir)), str(version))
     return master_table(spark, state_dir)
 
 
+def held_version(master: KeyedTable) -> int:
+    """The version of the community state that master holds."""
+    return max(map(int, master.current().labels), default=0)
+
+
 def refresh_master(spark: SparkSession, state_dir: str, books: DataFrame) -> DataFrame:
     """Upsert the master rows of books whose community ratings changed since
     master was last written or refreshed; returns the new master."""
-    pending = _pending(spark, state_dir)
-    changed = pending.select("isbn").distinct()
-    community = community_table(spark, state_dir).join(changed, "isbn", "left_semi")
-    rows = build_master(books.join(changed, "isbn", "left_semi"), community)
-    upsert(f"{state_dir}/master", rows.withColumn("bucket", bucket_of("book_key")), ["book_key"])
-    _mark_applied(pending, state_dir)
+    state, master = community_state(spark, state_dir), master_state(spark, state_dir)
+    version, held = state.current().number, held_version(master)
+    if version > held:
+        changed = materialize(changed_isbns(state, held), "changed_isbns")
+        books = books.join(changed.select("isbn"), "isbn", "left_semi")
+        rows = build_master(books, changed.where("bc_rating_count is not null"))
+        master.upsert(rows, str(version), deletes=books)
     return master_table(spark, state_dir)

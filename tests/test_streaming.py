@@ -11,7 +11,7 @@ from folioscope.operators import community
 from folioscope.operators.master import build_master
 from folioscope.plans import catalog_job, incremental_job, master_job
 from folioscope.sources import tables
-from folioscope.streaming import incremental
+from folioscope.streaming import incremental, state_tables
 from folioscope.streaming.community_stream import run_community_stream
 from folioscope.streaming.daily_activity import run_daily_activity_stream
 from folioscope.streaming.dedupe import run_dedupe_stream
@@ -121,18 +121,18 @@ def test_stopped_refresh_is_finished_by_the_next(spark):
     assert incremental.merge_ratings(spark, state, after, "after").count() == 0
     want = build_master(books, community.community_ratings(r)).collect()
     assert_same_rows(incremental.refresh_master(spark, state, books).collect(), want)
-    assert incremental._pending(spark, state).count() == 0
+    assert incremental.held_version(incremental.master_state(spark, state)) == incremental.community_state(spark, state).current().number
     assert_same_rows(incremental.refresh_master(spark, state, books).collect(), want)
 
 
-def test_batches_count_once_after_compaction(spark):
+def test_batches_count_once_when_buckets_split(spark, monkeypatch):
+    monkeypatch.setattr(state_tables.KeyedTable.__init__, "__defaults__", (40,))
     r = small_ratings(spark)
     before, after = incremental_job._split(r, incremental_job.CUTOFF)
-    state = tempfile.mkdtemp(prefix="folioscope-compact-")
+    state = tempfile.mkdtemp(prefix="folioscope-split-")
     incremental.merge_ratings(spark, state, before, "before")
-    incremental.compact_histogram(spark, state)
     assert incremental.merge_ratings(spark, state, before, "before").count() == 0
     incremental.merge_ratings(spark, state, after, "after")
-    incremental.compact_histogram(spark, state)
     assert incremental.merge_ratings(spark, state, before.unionByName(after), "after").count() == 0
+    assert len(incremental.community_state(spark, state).current().buckets) > 4
     assert_same_rows(incremental.community_table(spark, state).collect(), community.community_ratings(r).collect())
