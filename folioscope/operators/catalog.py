@@ -2,8 +2,9 @@
 
 A catalog line is keyed by its preferred ISBN (ISBN-13, else ISBN-10) or,
 without one, by a composite title-author key. Lines without a key or with
-an unusable average rating are dropped; of the rest, the line with the
-smallest ``book_id`` (file order) represents its key.
+an unusable average rating are dropped; of the rest, the first line in file
+order represents its key. That is the order of ``book_id``, unless the catalog
+has the column ``file_order``.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -43,8 +44,10 @@ def with_catalog_fields(raw: DataFrame) -> DataFrame:
     Rules that feed other rules (cleaned ISBNs, rating, canonical name) are
     computed into columns first, so each is evaluated once per row."""
     lo, hi = settings.CATALOG_RATING_RANGE
+    line = F.struct("file_order", "book_id") if "file_order" in raw.columns else F.col("book_id")
     parsed = raw.select(
         "book_id",
+        line.alias("line"),
         "title",
         "authors",
         "average_rating",
@@ -94,7 +97,7 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
     after it, so even a key shared by a large share of lines ships one row
     per map task.
     """
-    first = Window.partitionBy("book_key").orderBy("book_id")
+    first = Window.partitionBy("book_key").orderBy("line")
     kept = (
         valid_catalog_rows(raw)
         .withColumn("_rn", F.row_number().over(first))
@@ -103,21 +106,21 @@ def clean_catalog(raw: DataFrame) -> DataFrame:
     return _books_projection(kept)
 
 
-def first_ids(valid: DataFrame) -> DataFrame:
-    """book_id of the kept line of every key (hash aggregate, map-side combined)."""
-    return valid.groupBy("book_key").agg(F.min("book_id").alias("book_id")).select("book_id")
+def first_lines(valid: DataFrame) -> DataFrame:
+    """The kept line of every key (map-side combined)."""
+    return valid.groupBy("book_key").agg(F.min("line").alias("line")).select("line")
 
 
 def annotate_catalog(raw: DataFrame) -> DataFrame:
     """Every catalog line with its fields, drop rules and whether it is kept.
 
     The kept lines are found by a grouped minimum and joined back on the
-    unique ``book_id``, so a hot key never concentrates in one task.
+    unique line, so a hot key never concentrates in one task.
     """
     fields = with_catalog_fields(raw)
     valid = fields.where(F.col("book_key").isNotNull() & F.col("rating_ok"))
-    kept = first_ids(valid).withColumn("is_kept", F.lit(True))
-    return fields.join(kept, "book_id", "left").withColumn(
+    kept = first_lines(valid).withColumn("is_kept", F.lit(True))
+    return fields.join(kept, "line", "left").withColumn(
         "is_kept", F.coalesce(F.col("is_kept"), F.lit(False))
     )
 

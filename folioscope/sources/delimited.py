@@ -19,8 +19,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from folioscope import settings
+from folioscope.sources.records import read_records
 
 _OVERFLOW = "_surplus_field"
+PLACE = "_place"
 # Stands for a quoted empty field while reading, so that it can be told
 # apart from an unquoted empty field (null).
 _EMPTY_MARK = "\u0001"
@@ -49,23 +51,27 @@ def read_header(spark: SparkSession, path: str, sep: str = ",", encoding: str =
 
 def scan_delimited(spark: SparkSession, path: str, sep: str = ",", encoding: str = "UTF-8",
                    rename: dict | None = None, types: dict | None = None,
-                   tokens=settings.MISSING_TOKENS, multiline: bool = False) -> DataFrame:
+                   tokens=settings.MISSING_TOKENS, multiline: bool = False, place: str | None = None) -> DataFrame:
     """Read a headered delimited file (or folder) with the rules above.
 
     ``rename`` maps header names to column names; ``types`` maps column
     names to Spark types applied with ``try_cast`` after the null rules.
-    ``multiline`` allows quoted line breaks but makes each file one split.
+    ``multiline`` allows quoted line breaks; such files are read by several
+    tasks too. With it, ``place`` names a column for each record's file and
+    place in the file.
     """
     names = read_header(spark, path, sep, encoding, multiline)
     schema = StructType([StructField(n, StringType(), True) for n in names + [_OVERFLOW]])
-    raw = (
-        spark.read.schema(schema)
-        .options(header="true", mode="PERMISSIVE", **_csv_options(sep, encoding, multiline))
-        .csv(path)
-    )
+    options = {"mode": "PERMISSIVE", **_csv_options(sep, encoding, multiline)}
+    if multiline:
+        fields = F.from_csv("record", ", ".join(f"f{i} string" for i in range(len(schema))), options)
+        rows = read_records(spark, path, sep, encoding).where("at > 0").select(F.struct("file", "at").alias(PLACE), fields.alias("f"))
+        raw = rows.select(PLACE, *(F.col(f"f.f{i}").alias(f.name) for i, f in enumerate(schema)))
+    else:
+        raw = spark.read.schema(schema).options(header="true", **options).csv(path)
     rename = rename or {}
     types = types or {}
-    cols = []
+    cols = [F.col(PLACE).alias(place)] if place else []
     for n in names:
         c = F.when(~F.col(f"`{n}`").isin(*tokens), F.col(f"`{n}`"))
         out = rename.get(n, n)

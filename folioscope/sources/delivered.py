@@ -2,8 +2,8 @@
 
 The catalog comes as comma-separated UTF-8, the exchange site's files as
 ``;``-separated ISO-8859-1. ``import_files`` writes them as the Parquet tables
-that all jobs read. Quoted values may hold line breaks, so each file is read by
-one task; large deliveries should come in many files.
+that all jobs read. Catalog lines keep their place in the delivery, since the first
+line of a book counts.
 """
 
 from dataclasses import dataclass
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.sources.delimited import scan_delimited
-from folioscope.sources.tables import RAW_SCHEMAS, table_path
+from folioscope.sources.tables import FILE_ORDER, RAW_SCHEMAS, table_path
 
 
 class MissingColumns(ValueError):
@@ -44,12 +44,14 @@ def read_delivered(spark: SparkSession, name: str, path: str) -> DataFrame:
     """The file or folder ``path`` as the raw table ``name``. Optional columns
     that it lacks are null; columns unknown to the table are left out."""
     layout, schema = LAYOUTS[name], RAW_SCHEMAS[name]
-    rows = scan_delimited(spark, path, layout.sep, layout.encoding, rename=layout.names, multiline=True,
+    rows = scan_delimited(spark, path, layout.sep, layout.encoding, rename=layout.names, multiline=True, place=FILE_ORDER.name,
                           types={f.name: f.dataType.simpleString() for f in schema if f.dataType.simpleString() != "string"})
-    missing = [c for c in layout.required if c not in rows.columns]
+    headers = {column: header for header, column in layout.names.items()}
+    missing = [headers.get(c, c) for c in layout.required if c not in rows.columns]
     if missing:
         raise MissingColumns(f"{path} has no column for {', '.join(missing)} of {name}")
-    return rows.select([F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema])
+    columns = [F.col(f.name) if f.name in rows.columns else F.lit(None).cast(f.dataType).alias(f.name) for f in schema]
+    return rows.select(*columns, *([FILE_ORDER.name] if name == "catalog_books" else []))
 
 
 def import_files(spark: SparkSession, files: dict[str, str], data_dir: str) -> None:

@@ -43,6 +43,9 @@ RATINGS_SCHEMA = StructType(
     ]
 )
 
+#: Where an imported catalog line stood in its delivery; absent from other tables.
+FILE_ORDER = StructField("file_order", StructType([StructField("file", StringType()), StructField("at", LongType())]))
+
 RAW_SCHEMAS = {
     "catalog_books": CATALOG_SCHEMA,
     "exchange_books": EXCHANGE_SCHEMA,
@@ -63,6 +66,10 @@ def read_raw(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog, with ``file_order`` if it was imported from delivered files."""
+    path = table_path(data_dir, "catalog_books")
+    if FILE_ORDER.name in spark.read.parquet(path).columns:
+        return spark.read.schema(StructType([*CATALOG_SCHEMA, FILE_ORDER])).parquet(path)
     return read_raw(spark, data_dir, "catalog_books")
 
 

@@ -5,7 +5,7 @@ import tempfile
 
 import pytest
 
-from folioscope.plans import master_job, pipeline
+from folioscope.plans import catalog_job, master_job, pipeline
 from folioscope.schemas import MASTER
 from folioscope.sources.delimited import filled_fields, read_csv, scan_delimited, write_csv
 from folioscope.sources.delivered import MissingColumns, import_files
@@ -135,8 +135,9 @@ def test_delivered_files_reach_the_extract(spark):
     attempt = os.path.dirname(current_output(spark, out, "master").inputFiles()[0].removeprefix("file://")) + "/.."
     extract = spark.read.csv(f"{attempt}/bi_extract_csv", header=True, multiLine=True, escape='"')
     assert extract.count() == 1
-    with pytest.raises(MissingColumns):
-        import_files(spark, {"reader_ratings": write_bytes(b"User-ID;ISBN\n1;2\n")}, data)
+    for header, lacking in ((b"User-ID;ISBN", "Book-Rating"), (b"User-ID;Book-Rating", "ISBN")):
+        with pytest.raises(MissingColumns, match=lacking):
+            import_files(spark, {"reader_ratings": write_bytes(header + b"\n1;2\n")}, data)
 
 
 def test_csv_fields_are_counted_as_read_back(spark):
@@ -154,3 +155,14 @@ def test_master_from_files_in_any_column_order(spark):
     ratings = b"Book-Rating; ISBN \n" + b"8;0306406152\n" * 12
     book, = master_job.build_master_from_files(spark, {"catalog_books": write_bytes(catalog), "reader_ratings": write_bytes(ratings)}).collect()
     assert (book.book_key, book.title, book.publisher, book.bc_rating_count) == ("0306406152", None, "Unknown", 12)
+
+
+def test_the_first_line_of_a_book_counts_whatever_its_id(spark):
+    # made-up delivery: ids don't rise along the file, one isn't a number
+    lines = [b"9,First,Ann,4,0306406152", b"2,Second,Ann,3,0306406152", b"x,Other,Ben,5,0123456789", b"x,Late,Ben,5,0123456789"]
+    catalog = write_bytes(b"\n".join([b"bookID,title,authors,average_rating,isbn", *lines]))
+    data = tempfile.mkdtemp(prefix="folioscope-order-")
+    import_files(spark, {"catalog_books": catalog}, data)
+    for books in (catalog_job.books(spark, data), catalog_job.clean_catalog(spark, data)):
+        assert sorted(r.title for r in books.collect()) == ["First", "Other"]
+    assert catalog_job.catalog_rejects(spark, data).count() == 2
