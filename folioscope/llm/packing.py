@@ -62,7 +62,7 @@ class Stock:
         while low <= high:
             a, b = self.lengths[low], self.lengths[high]
             there = self.counts[a] - (a == without) - (a == b) > 0 and self.counts[b] - (b == without) > 0
-            if a + b > room:
+            if a + b > room or self.counts[b] == (b == without):
                 high -= 1
             else:
                 best = max(best, a + b) if there else best
