@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, StructField, StructType
+from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
 BLOCK_BYTES, TABLE_BYTES = 1 << 20, 48 << 20
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -67,6 +67,20 @@ def expanded(column) -> pa.Array:
     return pa.array([None if x is None else unpack(x) for x in column.to_pylist()], pa.large_binary()).cast(pa.large_string())
 
 
+def unsqueezed(rows: DataFrame, text: str = "text") -> DataFrame:
+    """``rows`` of ``squeezed`` with their texts as they were."""
+    names, at = rows.columns, rows.columns.index(text)
+    schema = StructType([StructField(f.name, StringType() if f.name == text else f.dataType) for f in rows.schema])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = batch.columns
+            columns[at] = expanded(columns[at]).cast(pa.string())
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    return rows.mapInArrow(run, schema)
+
+
 def join_by_text(texts: DataFrame, found: DataFrame, how: str = "inner") -> DataFrame:
     """``texts`` with the columns of ``found`` for the same ``doc_id`` and
     ``copy``. Ids may be null."""

@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from folioscope.llm.flat_text import (
     SliceHashes, expanded, group_tables, join_by_text, mix, ranges, row_blocks, squeezed, text_bytes,
-    without_texts,
+    unsqueezed,
 )
 from folioscope.operators.components import connected_components
 from folioscope.sources.workspace import ensure_checkpoint_dir, materialize
@@ -276,11 +276,13 @@ def linked_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
     common[heavy["buckets"].to_numpy(np.int64)] = 1
 
     again = prefixes(texts, common, words, percent).repartition("shingle").distinct()
-    members = [F.count("*"), F.expr("bit_xor(xxhash64(node))"), F.expr("bit_xor(xxhash64(node, 1))")]
-    shared = again.groupBy("shingle").agg(F.struct(*members).alias("members"), members[0].alias("sets")).where("sets > 1")
-    parts = F.ceil(F.first("sets") / PART).cast("int").alias("parts")
-    shared = shared.groupBy("members").agg(F.min("shingle").alias("shingle"), parts).select("shingle", "parts")
-    blocks = materialize(again.join(shared, "shingle"), "blocks")
+    # How many sets share a shingle, and which: a count and two sums of hashes.
+    members = ["count(*)", "bit_xor(xxhash64(node))", "bit_xor(xxhash64(node, 1))"]
+    members = F.struct(*(F.expr(f"{m} over (partition by shingle)").alias(f"m{i}") for i, m in enumerate(members)))
+    again = materialize(again.withColumn("members", members).where("members.m0 > 1"), "shared_prefixes")
+    parts = F.ceil(F.col("members.m0") / PART).cast("int").alias("parts")
+    shared = again.groupBy("members").agg(F.min("shingle").alias("shingle")).select("shingle", parts)
+    blocks = materialize(again.select("shingle", "node").join(shared, "shingle"), "blocks")
     nodes = rows.where("n > 0").groupBy("node").agg(
         F.min(F.struct("doc_id", "copy")).alias("first"), F.first("n").alias("n"), F.first("point").alias("point"))
     nodes = materialize(nodes.join(blocks.select("node").distinct(), "node"), "nodes")
@@ -319,5 +321,10 @@ def keep_first_of_group(docs: DataFrame, words: int = 5, percent: int = 80) -> D
     members = linked_texts(docs, words, percent).where("group is not null")
     place = F.struct(F.col("doc_id").isNull(), F.coalesce("doc_id", F.lit(0)), "copy")
     first = members.groupBy("group").agg(F.min(place).alias("first"))
-    kept = without_texts(docs, members.join(first, "group").where(place > F.col("first")))
-    return kept.withColumn("_text_hash", F.xxhash64("text")).dropDuplicates(["doc_id", "_text_hash"]).select(docs.columns)
+    dropped = members.join(first, "group").where(place > F.col("first")).select(F.struct("doc_id", "copy").alias("key")).distinct()
+    others = F.struct(*(F.col(f"`{c}`") for c in docs.columns if c != "text")).alias("row")
+    rows = squeezed(docs.select("text", others, F.struct("doc_id", F.xxhash64("text").alias("copy")).alias("key")))
+    marked = rows.withColumn("dropped", F.lit(False)).unionByName(dropped.withColumn("dropped", F.lit(True)), allowMissingColumns=True)
+    whole = marked.groupBy("key").agg(F.max("dropped").alias("dropped"), *(F.first(c, ignorenulls=True).alias(c) for c in ("text", "row")))
+    kept = unsqueezed(whole.where("not dropped").select("text", "row"))
+    return kept.select(*(F.col("text") if c == "text" else F.col("row").getField(c).alias(c) for c in docs.columns))
