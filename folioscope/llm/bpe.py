@@ -31,7 +31,7 @@ from tokenizers import Regex
 from tokenizers.normalizers import Lowercase
 from tokenizers.pre_tokenizers import Split
 
-from folioscope.llm.flat_text import SliceHashes, mix, ranges, row_blocks, text_bytes
+from folioscope.llm.flat_text import ranges, row_blocks, text_bytes, word_hashes
 
 LETTER, NUMBER, SPACE, OTHER = 1, 2, 3, 4
 KNOWN_WORDS = 400_000
@@ -136,7 +136,7 @@ class Tokenizer:
             codes = np.where(np.repeat(special, lengths), codes, lower) if special.any() else lower
         starts, ends = self._words(codes, lengths, special)
         part_of = np.searchsorted(np.cumsum(lengths), starts, "right")
-        hashes = SliceHashes(mix(codes.astype(np.uint64) + np.uint64(1))).of(starts, ends)
+        hashes = word_hashes(codes, starts, ends)
         distinct, where, inverse = np.unique(hashes, return_index=True, return_inverse=True)
         at = self._look_up(distinct, codes, starts[where], ends[where], special[part_of[where]])
         counts = self.known_count[at][inverse]

@@ -6,6 +6,7 @@ bound. Hashes of any slice of a block come from one prefix sum:
 ``H(a, b) = sum(value[i] * BASE**(i - a) for a <= i < b)`` modulo 2**64.
 """
 
+import hashlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -17,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StringType, StructField, StructType
 
-BLOCK_BYTES, TABLE_BYTES = 1 << 20, 48 << 20
+BLOCK_BYTES, TABLE_BYTES, LONG_WORD = 1 << 20, 48 << 20, 128
 BASE = np.uint64(0x9E3779B97F4A7C15)
 _INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 
@@ -142,6 +143,16 @@ class SliceHashes:
         return mix((self._sums[end] - self._sums[start]) * self._down[start] + (end - start).astype(np.uint64))
 
 
+def word_hashes(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of words, given as slices of bytes or code points. Long words of some
+    regular patterns would have equal slice hashes, so long ones are digested."""
+    hashes = SliceHashes(mix(values.astype(np.uint64) + np.uint64(1))).of(start, end)
+    for i in np.flatnonzero(end - start > LONG_WORD):
+        digest = hashlib.blake2b(values[start[i]:end[i]].astype("<u4").tobytes(), digest_size=8).digest()
+        hashes[i] = int.from_bytes(digest, "little")
+    return hashes
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The positions ``starts[i] .. starts[i] + lengths[i] - 1`` of all i, in
     one array."""

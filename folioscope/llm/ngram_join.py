@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from folioscope.llm.flat_text import (
     SliceHashes, expanded, group_tables, join_by_text, mix, ranges, row_blocks, squeezed, text_bytes,
-    unsqueezed,
+    unsqueezed, word_hashes,
 )
 from folioscope.operators.components import connected_components
 from folioscope.sources.workspace import ensure_checkpoint_dir, materialize
@@ -55,7 +55,7 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     first[offsets] = True
     start = np.flatnonzero(inside & (~np.concatenate(([False], inside[:-1])) | first[:-1]))
     end = np.flatnonzero(inside & (~np.concatenate((inside[1:], [False])) | first[1:])) + 1
-    word = SliceHashes(mix(data.astype(np.uint64) + np.uint64(1))).of(start, end)
+    word = word_hashes(data, start, end)
     counts = np.bincount(np.searchsorted(offsets, start, "right") - 1, minlength=rows)
     shingles = np.where(counts, np.maximum(counts - words + 1, 1), 0)
     at = ranges(np.cumsum(counts) - counts, shingles)
