@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from folioscope.operators import models, monitoring, reports, selection
+from folioscope.operators import models, monitoring, reports, selection, works
 from folioscope.operators.bridge import bridged_master, isbn_coverage as _coverage, stem_community_ratings
 from folioscope.operators.community import clean_exchange_books
 from folioscope.sources import tables
@@ -123,6 +123,18 @@ def missing_catalog_books(spark: SparkSession, data_dir: str) -> DataFrame:
         stem_community_ratings(tables.ratings(spark, data_dir)))
 
 
+def gem_edition_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    return works.gem_edition_check(master(spark, data_dir), catalog_job.books(spark, data_dir))
+
+
+def series_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    return works.series_gaps(tables.catalog(spark, data_dir), tables.exchange(spark, data_dir))
+
+
+def publisher_market_reach(spark: SparkSession, data_dir: str) -> DataFrame:
+    return works.publisher_market_reach(community_job.enriched(spark, data_dir), catalog_job.books(spark, data_dir))
+
+
 def catalog_quarantine_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected rows per reason. Each run's counts are kept with its time in the
     job's standing folder, beside those of earlier runs."""

@@ -5,7 +5,7 @@ import os
 import pytest
 
 from folioscope.operators import duckdb_sql as sql
-from folioscope.operators import monitoring, selection
+from folioscope.operators import monitoring, selection, works
 from folioscope.plans import (
     analysis_job, bi_job, catalog_job, community_job, incremental_job, master_job, pipeline, profile_job,
 )
@@ -70,6 +70,9 @@ CASES = [
     ("priority_books", master_job.priority_books, selection.PRIORITY_BOOKS_SQL),
     ("gem_reader_overlap", master_job.gem_reader_overlap, selection.GEM_READER_OVERLAP_SQL),
     ("missing_catalog_books", master_job.missing_catalog_books, selection.MISSING_CATALOG_BOOKS_SQL),
+    ("gem_edition_check", master_job.gem_edition_check, works.GEM_EDITION_CHECK_SQL),
+    ("series_gaps", master_job.series_gaps, works.SERIES_GAPS_SQL),
+    ("publisher_market_reach", master_job.publisher_market_reach, works.PUBLISHER_MARKET_REACH_SQL),
     ("profile_shape", profile_job.profile_shape, sql.PROFILE_SHAPE_SQL),
     ("describe_numeric", profile_job.describe_numeric, sql.DESCRIBE_NUMERIC_SQL),
     ("publish_tables", pipeline.publish_tables, sql.PUBLISH_TABLES_SQL),
