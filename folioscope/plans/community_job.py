@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folioscope.operators import community as ops
-from folioscope.operators import monitoring, profiling, rating_stats, sketches
+from folioscope.operators import adjusted, monitoring, profiling, rating_stats, sketches
 from folioscope.operators.bridge import stem_community_ratings
 from folioscope.sources import tables
 from folioscope.sources.stage import write_stage
@@ -124,6 +124,10 @@ def age_rating_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ops.age_rating_correlation(tables.ratings(spark, data_dir), users(spark, data_dir))
 
 
+def reader_adjusted_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return adjusted.reader_adjusted_ratings(tables.ratings(spark, data_dir))
+
+
 def rating_recency_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.rating_recency_rollup(tables.ratings(spark, data_dir))
 

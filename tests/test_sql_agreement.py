@@ -7,7 +7,7 @@ import pytest
 from folioscope.operators import duckdb_sql as sql
 from folioscope.operators import monitoring, selection, works
 from folioscope.plans import (
-    analysis_job, bi_job, catalog_job, community_job, incremental_job, master_job, pipeline, profile_job,
+    analysis_job, bi_job, catalog_job, community_job, erasure_job, incremental_job, master_job, pipeline, profile_job,
 )
 from tests import duck
 from tests.conftest import assert_same_rows, data_root
@@ -73,6 +73,7 @@ CASES = [
     ("gem_edition_check", master_job.gem_edition_check, works.GEM_EDITION_CHECK_SQL),
     ("series_gaps", master_job.series_gaps, works.SERIES_GAPS_SQL),
     ("publisher_market_reach", master_job.publisher_market_reach, works.PUBLISHER_MARKET_REACH_SQL),
+    ("erase_readers", erasure_job.erase_readers, erasure_job.ERASE_READERS_SQL),
     ("profile_shape", profile_job.profile_shape, sql.PROFILE_SHAPE_SQL),
     ("describe_numeric", profile_job.describe_numeric, sql.DESCRIBE_NUMERIC_SQL),
     ("publish_tables", pipeline.publish_tables, sql.PUBLISH_TABLES_SQL),
