@@ -4,7 +4,7 @@ The tables end up as if the readers' profiles and ratings had never come in. Tab
 readers are filtered. Of the tables per book, only the rows of ISBNs that these readers
 rated are computed again. New rows are written to the side first and then replace the
 table, so no older version with erased readers remains. ``users``, which tells whom to
-erase, comes last: a job that stops before is finished by running it again.
+erase, comes last: a job that stops between two tables is finished by running it again.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -58,7 +58,7 @@ def erase_from_stage(spark: SparkSession, data_dir: str, stage_dir: str, min_age
         return write_stage(materialize(rows, name), stage_dir, name)
 
     users = read_stage(spark, stage_dir, "users")
-    readers = materialize(young_readers(users, min_age), "young_readers")
+    readers = young_readers(users, min_age).persist()  # their ids are written nowhere
     ratings, profiles = tables.ratings(spark, data_dir), tables.profiles(spark, data_dir)
     changes = materialize(rating_changes(ratings, readers), "rating_changes")
     if readers.isEmpty():
@@ -78,6 +78,7 @@ def erase_from_stage(spark: SparkSession, data_dir: str, stage_dir: str, min_age
     renew("community_audit", ops.community_audit(tables.exchange(spark, data_dir), remaining, without(profiles, readers)))
     run_master_job(spark, stage_dir)
     renew("users", without(users, readers))
+    readers.unpersist()
     return changes
 
 
