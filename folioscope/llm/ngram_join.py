@@ -4,7 +4,9 @@ of word n-grams (shingles).
 Shingles are hashed into ``GROUPS`` groups, and a set's counts per group are a
 point. Two sets have at most the sum of their points' smaller coordinates in
 common, so an R-tree over points rules out most pairs by the upper corners of
-its boxes. What passes is verified on the whole texts.
+its boxes. Points of large sets are all much alike, so these sets also have an
+*outline*, about one bit for each shingle: a bit that only one of two sets has
+stands for a shingle that they don't share. What passes is verified on the whole texts.
 
 * Only sets that share a shingle of their *prefix* can be alike enough: with all
   shingles in one fixed order, the first ``n - ceil(n * percent / 100) + 1`` of
@@ -41,6 +43,7 @@ GROUPS, FAN_OUT = 128, 8
 BUCKETS, HEAVY_PER_TASK, HEAVY = 1 << 20, 2048, 16384
 PAIRS_AT_ONCE, PAIRS_HELD = 1 << 16, 1 << 21
 PART = 8192
+LARGE, OUTLINE_BITS, OUTLINE_HELD = 8 * GROUPS, 1 << 15, 1 << 24
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -68,11 +71,49 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
     return hashes[new], np.bincount(row[new], minlength=rows)
 
 
+def outline(hashes: np.ndarray) -> bytes:
+    """Bits that the shingles of a large set map to; nothing for other sets."""
+    if len(hashes) < LARGE:
+        return b""
+    size = min(1 << (len(hashes) - 1).bit_length(), OUTLINE_BITS)
+    bits = np.zeros(size, bool)
+    bits[mix(hashes) & np.uint64(size - 1)] = True
+    return np.packbits(bits).tobytes()
+
+
+class Outlines:
+    """The outlines of rows of ``n`` shingles."""
+
+    def __init__(self, column: list[bytes], n: np.ndarray):
+        self._bits, self._n = np.frombuffer(b"".join(column), np.uint8), n
+        self._size = np.fromiter(map(len, column), np.int64, len(column))
+        self._start = np.cumsum(self._size) - self._size
+
+    def _folded(self, rows: np.ndarray, size: int, width: int) -> np.ndarray:
+        bits = self._bits[self._start[rows][:, None] + np.arange(size)]
+        return np.bitwise_or.reduce(bits.reshape(len(rows), -1, width), 1)
+
+    def allow(self, a: np.ndarray, b: np.ndarray, percent: int) -> np.ndarray:
+        """Which pairs of rows may be alike enough."""
+        passes = np.ones(len(a), bool)
+        sizes = self._size[a] << 32 | self._size[b]
+        for key in np.unique(sizes[np.minimum(self._size[a], self._size[b]) > 0]):
+            x, y = int(key) >> 32, int(key) & 0xFFFFFFFF
+            pairs = np.flatnonzero(sizes == key)
+            for at in np.array_split(pairs, len(pairs) * max(x, y) // OUTLINE_HELD + 1):
+                left, right = self._folded(a[at], x, min(x, y)), self._folded(b[at], y, min(x, y))
+                a_n, b_n = self._n[a[at]], self._n[b[at]]
+                overlap = np.minimum(a_n - np.bitwise_count(left & ~right).sum(1, dtype=np.int64),
+                                     b_n - np.bitwise_count(right & ~left).sum(1, dtype=np.int64))
+                passes[at] = (100 + percent) * overlap >= percent * (a_n + b_n)
+        return passes
+
+
 def signatures(texts: DataFrame, words: int) -> DataFrame:
-    """Each row's set: its size, a hash of it (``node``) and its point. The last
+    """Each row's set: its size, a hash of it (``node``), its point and its outline. The last
     row of a partition has no document but the buckets of shingles that are most
     common there."""
-    names = ["doc_id", "copy", "n", "node", "point", "buckets", "counts"]
+    names = ["doc_id", "copy", "n", "node", "point", "outline", "buckets", "counts"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen = np.zeros(BUCKETS, np.int64)
@@ -91,13 +132,14 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
                 nothing = pa.nulls(len(n), pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([
                     batch.column(0).slice(first, end - first), batch.column(1).slice(first, end - first), pa.array(n),
-                    pa.array(node), pa.array([p.tobytes() for p in points], pa.binary()), nothing, nothing], names=names)
+                    pa.array(node), pa.array([p.tobytes() for p in points], pa.binary()),
+                    pa.array([outline(hashes[end - size:end]) for end, size in zip(until, n)], pa.binary()), nothing, nothing], names=names)
         heavy = np.argpartition(-seen, HEAVY_PER_TASK)[:HEAVY_PER_TASK]
         yield pa.RecordBatch.from_arrays([
             pa.array([None], pa.int64()), pa.array([None], pa.int64()), pa.array([None], pa.int64()), pa.array([None], pa.int64()),
-            pa.array([None], pa.binary()), pa.array([heavy]), pa.array([seen[heavy]])], names=names)
+            pa.array([None], pa.binary()), pa.array([None], pa.binary()), pa.array([heavy]), pa.array([seen[heavy]])], names=names)
 
-    return texts.mapInArrow(run, "doc_id bigint, copy bigint, n bigint, node bigint, point binary, buckets array<bigint>, counts array<bigint>")
+    return texts.mapInArrow(run, "doc_id bigint, copy bigint, n bigint, node bigint, point binary, outline binary, buckets array<bigint>, counts array<bigint>")
 
 
 def prefixes(texts: DataFrame, common: np.ndarray, words: int, percent: int) -> DataFrame:
@@ -128,8 +170,9 @@ def prefixes(texts: DataFrame, common: np.ndarray, words: int, percent: int) ->
     return texts.select("text").mapInArrow(run, "shingle bigint, node bigint")
 
 
-def passing_pairs(block, label, side, n, points, percent: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Pairs of rows of one block and different labels whose points allow enough
+def passing_pairs(block, label, side, n, points, percent: int,
+                  outlines: Outlines | None = None) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Pairs of rows of one block and different labels whose points and outlines allow enough
     overlap, found by walking all blocks' trees together, some at a time. Rows
     are sorted by block; boxes hold rows that follow each other. Rows of one
     ``side`` are not compared, unless it is -1."""
@@ -165,6 +208,9 @@ def passing_pairs(block, label, side, n, points, percent: int) -> Iterator[tuple
             open_end = ((points[row] == 255) & (upper[level][box] == 255)).any(1)
             passes = ((100 + percent) * overlap >= percent * (n[row] + least[level][box])) | open_end
             row, box = row[passes], box[passes]
+            if level == 0 and outlines:
+                passes = outlines.allow(row, box, percent)
+                row, box = row[passes], box[passes]
             if level == 0:
                 found.append((row, box))
                 held += len(row)
@@ -205,22 +251,23 @@ def in_parts(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     block = F.xxhash64("shingle", F.least("part", "other"), F.greatest("part", "other"))
     side = F.when(F.col("part") == F.col("other"), -1).otherwise(F.col("part"))
-    return rows.select("node", "label", "n", "point", block.alias("block"), side.alias("side"))
+    return rows.select("node", "label", "n", "point", "outline", block.alias("block"), side.alias("side"))
 
 
 def block_pairs(rows: DataFrame, percent: int, best_only: bool) -> DataFrame:
     """Distinct pairs ``(a, b)`` of nodes to verify from rows of ``shingle``,
-    ``parts``, ``node``, ``label``, ``n`` and ``point``. With ``best_only`` each
+    ``parts``, ``node``, ``label``, ``n``, ``point`` and ``outline``. With ``best_only`` each
     node that has partners is ``a`` once, beside the partner that has most
     partners itself."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in group_tables(batches, "block", 4 * GROUPS):
+        for table in group_tables(batches, "block", 16 * GROUPS):
             block, side, node, label, n = (table.column(c).to_numpy() for c in ("block", "side", "node", "label", "n"))
             points = np.frombuffer(b"".join(table.column("point").to_pylist()), np.uint8).reshape(-1, GROUPS)
             order = np.lexsort((n, label, block))
             block, side, node, n, points = block[order], side[order], node[order], n[order], points[order]
+            outlines = Outlines(table.column("outline").take(pa.array(order)).to_pylist(), n)
             dense = np.unique(label[order], return_inverse=True)[1]
-            sweep = partial(passing_pairs, block, dense, side, n, points, percent)
+            sweep = partial(passing_pairs, block, dense, side, n, points, percent, outlines)
             if best_only:
                 a, b, partners = best_partners(sweep, node)
                 found = [np.stack([node[a], node[b], partners], 1)]
@@ -284,7 +331,8 @@ def linked_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
     shared = again.groupBy("members").agg(F.min("shingle").alias("shingle")).select("shingle", parts)
     blocks = materialize(again.select("shingle", "node").join(shared, "shingle"), "blocks")
     nodes = rows.where("n > 0").groupBy("node").agg(
-        F.min(F.struct("doc_id", "copy")).alias("first"), F.first("n").alias("n"), F.first("point").alias("point"))
+        F.min(F.struct("doc_id", "copy")).alias("first"), F.first("n").alias("n"),
+        F.first("point").alias("point"), F.first("outline").alias("outline"))
     nodes = materialize(nodes.join(blocks.select("node").distinct(), "node"), "nodes")
 
     best = materialize(block_pairs(blocks.join(nodes, "node").withColumn("label", F.col("node")), percent, True), "pairs")

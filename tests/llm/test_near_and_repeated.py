@@ -88,6 +88,14 @@ def test_near_duplicates(spark):
     assert sorted(map(tuple, got.collect())) == components(rows, 4, 85)
 
 
+def test_long_texts_that_share_a_phrase_are_not_verified(spark):
+    rng = random.Random(7)
+    rows = [(i, " ".join(f"w{rng.randrange(9000)}" for _ in range(6000 + 10 * i))) for i in range(12)]
+    texts = spark.createDataFrame(rows, DOCS).selectExpr("doc_id", "doc_id as copy", "text")
+    block = ngram_join.signatures(texts, 5).where("node is not null").selectExpr("*", "1L as shingle", "1 as parts", "node as label")
+    assert ngram_join.block_pairs(block, 80, False).count() == 0
+
+
 def test_near_copies_of_a_text_without_id(spark):
     words = [f"w{i}" for i in range(100)]
     text, near = " ".join(words), " ".join([*words[:-1], "end"])
