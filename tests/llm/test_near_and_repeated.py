@@ -88,6 +88,18 @@ def test_near_duplicates(spark):
     assert sorted(map(tuple, got.collect())) == components(rows, 4, 85)
 
 
+def test_long_near_duplicates(spark):
+    rng = random.Random(6)
+    rows = []
+    for size in (1000, 1060, 2100, 4090):
+        base = [f"w{rng.randrange(400)}" for _ in range(size)]
+        for share in (0, 0.02, 0.035, 0.045, 0.06, 0.1):
+            edited = [w if rng.random() >= share else "other" for w in base]
+            rows.append((len(rows), " ".join(edited[:len(edited) - rng.randrange(size // 20)])))
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, DOCS).repartition(4), 4, 85)
+    assert sorted(map(tuple, got.collect())) == components(rows, 4, 85)
+
+
 def test_long_texts_that_share_a_phrase_are_not_verified(spark):
     rng = random.Random(7)
     rows = [(i, " ".join(f"w{rng.randrange(9000)}" for _ in range(6000 + 10 * i))) for i in range(12)]
