@@ -136,7 +136,7 @@ def read_records(spark: SparkSession, path: str, sep: str = ",", encoding: str =
     blocks = lines.groupBy("file", "block").agg(
         *(F.max_by(c, "line").alias(c) for c in ("left_open_0", "left_open_1")), F.max("start_0").alias("start_0"), F.max("start_1").alias("start_1"))
     settled = spark.createDataFrame(_settle(blocks.orderBy("file", "block").collect()), BLOCKS)
-    rows = lines.join(settled, ["file", "block"])
+    rows = lines.join(F.broadcast(settled), ["file", "block"])
 
     def case(name: str):
         return F.when(F.col("within") == 0, F.col(f"{name}_0")).otherwise(F.col(f"{name}_1"))
