@@ -37,7 +37,8 @@ def run_dedupe_stream(spark: SparkSession, source_dir: str, work_dir: str,
         stored = stored_rows(out, batch).where(F.col("batch_id") < batch_id).alias("old")
         same = [F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in ("received_day", *KEY)]
         first = new.join(stored, reduce(and_, same), "left_anti")
-        first.write.mode("overwrite").partitionBy("received_day").parquet(f"{out}/batch_id={batch_id}")
+        # a few files for each day, however many tasks found its rows
+        first.hint("rebalance", "received_day").write.mode("overwrite").partitionBy("received_day").parquet(f"{out}/batch_id={batch_id}")
 
     query = (
         rating_stream(spark, source_dir, files_per_batch).writeStream.foreachBatch(add)

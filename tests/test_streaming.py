@@ -67,6 +67,19 @@ def test_dedupe_keeps_one_copy(spark):
     assert_same_rows(got.collect(), doubled.distinct().collect())
 
 
+def test_dedupe_writes_a_day_into_one_file(spark):
+    rows = [(user, "0306406152", 5, None, dt.datetime(2024, 1, 1 + user % 2, 12)) for user in range(100)]
+    work = tempfile.mkdtemp(prefix="folioscope-dedupe-")
+    source = tempfile.mkdtemp(prefix="folioscope-feed-")
+    spark.createDataFrame(rows, tables.RATINGS_SCHEMA).coalesce(1).write.mode("append").parquet(source)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert run_dedupe_stream(spark, source, work).count() == 100
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(spark.read.parquet(f"{work}/clean_ratings").inputFiles()) == 2
+
+
 def test_incremental_community_equals_rebuild_and_is_idempotent(spark):
     d = os.path.join(data_root(), "sf0.01")
     r = tables.ratings(spark, d)
