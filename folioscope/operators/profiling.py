@@ -20,32 +20,16 @@ def _union_all(frames):
 
 
 def profile_inputs(tables: dict) -> DataFrame:
-    """Per table and column: type, row count, null count and exact distinct count."""
-    frames = []
-    for name, df in tables.items():
-        fields = df.schema.fields
-        aggs = [F.count(F.lit(1)).alias("_rows")]
-        for i, f in enumerate(fields):
-            aggs += [
-                F.count(F.col(f.name)).alias(f"_nn{i}"),
-                F.count_distinct(F.col(f.name)).alias(f"_d{i}"),
-            ]
-        wide = df.agg(*aggs)
-        rows = F.array(
-            *[
-                F.struct(
-                    F.lit(name).alias("table_name"),
-                    F.lit(f.name).alias("column_name"),
-                    F.lit(f.dataType.simpleString()).alias("data_type"),
-                    F.col("_rows").alias("row_count"),
-                    (F.col("_rows") - F.col(f"_nn{i}")).alias("null_count"),
-                    F.col(f"_d{i}").alias("distinct_count"),
-                )
-                for i, f in enumerate(fields)
-            ]
-        )
-        frames.append(wide.select(F.inline(rows)))
-    return _union_all(frames)
+    """Per table and column: type, row count, null count and exact distinct count.
+
+    Columns are counted one by one, so a task holds the distinct values of one
+    column of its rows, not of all."""
+    return _union_all([
+        df.agg(F.count("*").alias("row_count"), F.count(f.name).alias("filled"), F.count_distinct(f.name).alias("distinct_count")).select(
+            F.lit(name).alias("table_name"), F.lit(f.name).alias("column_name"), F.lit(f.dataType.simpleString()).alias("data_type"),
+            "row_count", (F.col("row_count") - F.col("filled")).alias("null_count"), "distinct_count")
+        for name, df in tables.items() for f in df.schema.fields
+    ])
 
 
 def _as_text(f) -> "F.Column":

@@ -5,6 +5,7 @@ import tempfile
 
 import pytest
 
+from folioscope.operators.profiling import profile_inputs
 from folioscope.plans import catalog_job, master_job, pipeline
 from folioscope.schemas import MASTER
 from folioscope.sources.delimited import filled_fields, read_csv, scan_delimited, write_csv
@@ -166,3 +167,11 @@ def test_the_first_line_of_a_book_counts_whatever_its_id(spark):
     for books in (catalog_job.books(spark, data), catalog_job.clean_catalog(spark, data)):
         assert sorted(r.title for r in books.collect()) == ["First", "Other"]
     assert catalog_job.catalog_rejects(spark, data).count() == 2
+
+
+def test_columns_are_profiled_one_by_one(spark, capsys):
+    rows = spark.createDataFrame([(1, "a"), (1, None), (None, "b"), (2, "b ")], "n long, s string")
+    profile = profile_inputs({"t": rows})
+    assert sorted(map(tuple, profile.collect())) == [("t", "n", "bigint", 4, 1, 2), ("t", "s", "string", 4, 1, 3)]
+    profile.explain()
+    assert "Expand" not in capsys.readouterr().out
