@@ -1,6 +1,7 @@
 """Fuzzy title matching and duplicate clusters against brute force."""
 
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -96,3 +97,31 @@ def test_components_chain(spark):
                                   "book_id long, token string")
     labels = {r["book_id"]: r["label"] for r in linked_lines(edges).collect()}
     assert set(labels.values()) == {1}
+
+
+def test_fuzzy_compares_few_titles_of_one_author(spark):
+    """Titles of one author made up of few syllables: near copies are found, and hardly
+    any other pair is compared."""
+    from folioscope.operators.fuzzy import near_pairs
+
+    rng = random.Random(5)
+    syllables = ["dor", "quil", "mey", "ral", "thovok", "ani", "ber", "ul", "zu", "lis"]
+    titles = sorted({" ".join("".join(rng.choices(syllables, k=3)) for _ in range(rng.randint(1, 6))) for _ in range(600)})
+
+    def edited(title):
+        for _ in range(rng.randint(1, 15 * len(title) // 100 or 1)):
+            at = rng.randrange(len(title))
+            title = title[:at] + rng.choice(["", "x", title[at] + "e"]) + title[at + 1:]
+        return title
+
+    rows = [(i, "a", t, edited(t)) for i, t in enumerate(titles)]
+    df = spark.createDataFrame(rows, "id long, author string, c string, e string")
+    catalog = df.select("author", F.col("id").alias("cid"), F.col("c").alias("tn"), F.length("c").cast("bigint").alias("n"))
+    exchange = df.select("author", F.col("id").alias("eid"), F.col("e").alias("tn"), F.length("e").cast("bigint").alias("n"))
+    longer = F.greatest(F.length("c.tn"), F.length("e.tn"))
+    alike = catalog.alias("c").crossJoin(exchange.alias("e")).where(
+        (F.levenshtein("c.tn", "e.tn") * 100 <= longer * 15) & (F.col("c.tn") != F.col("e.tn"))).select("cid", "eid")
+    found = set(map(tuple, near_pairs(catalog, exchange).collect()))
+    want = set(map(tuple, alike.collect()))
+    assert len(want) > 400 and want <= found
+    assert len(found) < len(titles) ** 2 / 50
