@@ -4,9 +4,10 @@ of word n-grams (shingles).
 Shingles are hashed into ``GROUPS`` groups, and a set's counts per group are a
 point. Two sets have at most the sum of their points' smaller coordinates in
 common, so an R-tree over points rules out most pairs by the upper corners of
-its boxes. Points of large sets are all much alike, so these sets also have an
-*outline*, about one bit for each shingle: a bit that only one of two sets has
-stands for a shingle that they don't share. What passes is verified on the whole texts.
+its boxes. Points of larger sets are all much alike, so these sets also have an
+*outline*, two to four bits for each shingle: a bit that only one of two sets has
+stands for a shingle that they don't share. It rules out texts that share passages but
+not enough of them. What passes is verified on the whole texts.
 
 * Only sets that share a shingle of their *prefix* can be alike enough: with all
   shingles in one fixed order, the first ``n - ceil(n * percent / 100) + 1`` of
@@ -43,7 +44,7 @@ GROUPS, FAN_OUT = 128, 8
 BUCKETS, HEAVY_PER_TASK, HEAVY = 1 << 20, 2048, 16384
 PAIRS_AT_ONCE, PAIRS_HELD = 1 << 16, 1 << 21
 PART = 8192
-LARGE, OUTLINE_BITS, OUTLINE_HELD = 8 * GROUPS, 1 << 15, 1 << 24
+LARGE, OUTLINE_BITS, OUTLINE_HELD = GROUPS // 2, 1 << 15, 1 << 24
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,10 +73,10 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, words: int) -> tuple[np.
 
 
 def outline(hashes: np.ndarray) -> bytes:
-    """Bits that the shingles of a large set map to; nothing for other sets."""
+    """Bits that the shingles of a larger set map to; nothing for small sets."""
     if len(hashes) < LARGE:
         return b""
-    size = min(1 << (len(hashes) - 1).bit_length(), OUTLINE_BITS)
+    size = min(2 << (len(hashes) - 1).bit_length(), OUTLINE_BITS)
     bits = np.zeros(size, bool)
     bits[mix(hashes) & np.uint64(size - 1)] = True
     return np.packbits(bits).tobytes()

@@ -144,3 +144,16 @@ def test_empty_tables(spark):
     none = spark.createDataFrame([], DOCS)
     assert suffix_dedup.remove_repeats(none).count() == 0
     assert ngram_join.keep_first_of_group(none).count() == 0
+
+
+def test_outlines_rule_out_half_equal_sets():
+    from folioscope.llm.ngram_join import Outlines, outline
+
+    rng = np.random.default_rng(3)
+    for size in (100, 300, 600, 1000):
+        whole = rng.integers(0, 2 ** 63, size).astype(np.uint64)
+        half, near = whole.copy(), whole.copy()
+        half[size // 2:] = rng.integers(0, 2 ** 63, size - size // 2)
+        near[:size // 20] = rng.integers(0, 2 ** 63, size // 20)
+        outlines = Outlines([outline(s) for s in (whole, half, near)], np.full(3, size))
+        assert outlines.allow(np.array([0, 0]), np.array([1, 2]), 80).tolist() == [False, True]
