@@ -8,10 +8,12 @@ For given book deviations the best reader deviations are a weighted mean, so a l
 system over the books alone remains. Conjugate gradients solve it. A step joins the
 ratings to one number per book, sums by reader, joins back and sums by book; only
 totals reach the driver. The sums combine before they are shuffled, so a book or reader
-with very many ratings costs no task more than its share.
+with very many ratings costs no task more than its share. The ratings themselves are
+dealt by book and by reader once and kept on disk; steps move only the sums.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioscope import settings
@@ -24,11 +26,16 @@ PRECISION = 1e-10
 MOST_STEPS = 500
 
 
-def _through_readers(cells: DataFrame, value: Column) -> DataFrame:
+def _dealt(cells: DataFrame, key: str) -> DataFrame:
+    """``cells`` with those of one ``key`` together, as joins on it need them."""
+    return cells.repartition(int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions")), key)
+
+
+def _through_readers(rows: DataFrame, value: Column, by_reader: DataFrame) -> DataFrame:
     """Per book, what the readers' penalised means of ``value`` sum up to."""
-    readers = cells.groupBy("user_id").agg((F.sum(value) / (F.sum("n") + PENALTY)).alias("mean"))
-    return cells.select("isbn", "user_id", "n").join(readers, "user_id").groupBy("isbn").agg(
-        F.sum(F.col("n") * F.col("mean")).alias("through"))
+    totals = rows.groupBy("user_id").agg(F.sum(value).alias("total"))
+    return by_reader.join(totals, "user_id").groupBy("book").agg(
+        F.sum(F.col("n") * F.col("total") / (F.col("given") + PENALTY)).alias("through"))
 
 
 def _total(rows: DataFrame, value: Column) -> float:
@@ -39,16 +46,24 @@ def book_deviations(cells: DataFrame) -> DataFrame:
     """``(isbn, n, deviation)`` from ``(isbn, user_id, n, excess)``: the number of a
     reader's ratings of a book and their sum above the mean."""
     weight = F.col("n") + PENALTY
-    sums = cells.groupBy("isbn").agg(F.sum("n").alias("n"), F.sum("excess").alias("excess"))
+    # Books get short numbers, as these travel in each step.
+    sums = materialize(cells.groupBy("isbn").agg(F.sum("n").alias("n"), F.sum("excess").alias("excess")).withColumn(
+        "book", F.monotonically_increasing_id()), "books")
+    numbered = cells.join(sums.select("isbn", "book"), "isbn").select("book", "user_id", "n", "excess")
+    by_book = _dealt(numbered, "book").persist(StorageLevel.DISK_ONLY)
+    by_reader = _dealt(by_book.select("book", "user_id", "n"), "user_id").withColumn(
+        "given", F.sum("n").over(Window.partitionBy("user_id"))).persist(StorageLevel.DISK_ONLY)
     left = F.col("excess") - F.col("through")
-    books = materialize(sums.join(_through_readers(cells, F.col("excess")), "isbn").select(
-        "isbn", "n", F.lit(0.0).alias("deviation"), left.alias("left"), (left / weight).alias("step")), "deviations")
+    books = materialize(sums.join(_through_readers(by_book, F.col("excess"), by_reader), "book").select(
+        "isbn", "book", "n", F.lit(0.0).alias("deviation"), left.alias("left"), (left / weight).alias("step")), "deviations")
     error = first_error = _total(books, F.col("left") ** 2 / weight)
     for _ in range(MOST_STEPS):
         if error <= first_error * PRECISION ** 2:
+            by_book.unpersist()
+            by_reader.unpersist()
             return books.select("isbn", "n", "deviation")
-        moved = _through_readers(cells.join(books.select("isbn", "step"), "isbn"), F.col("n") * F.col("step"))
-        books = materialize(books.join(moved, "isbn").withColumn("change", weight * F.col("step") - F.col("through")), "change")
+        moved = _through_readers(by_book.join(books.select("book", "step"), "book"), F.col("n") * F.col("step"), by_reader)
+        books = materialize(books.join(moved, "book").withColumn("change", weight * F.col("step") - F.col("through")), "change")
         length = error / _total(books, F.col("step") * F.col("change"))
         books = books.withColumns({"deviation": F.col("deviation") + length * F.col("step"),
                                    "left": F.col("left") - length * F.col("change")})

@@ -5,7 +5,7 @@ import os
 import numpy as np
 import pytest
 
-from folioscope.operators.adjusted import PENALTY, reader_adjusted_ratings
+from folioscope.operators.adjusted import PENALTY, _dealt, reader_adjusted_ratings
 from folioscope.operators.community import explicit_ratings
 from folioscope.sources import tables
 from folioscope.sources.tables import RATINGS_SCHEMA
@@ -60,3 +60,14 @@ def test_all_ratings_of_a_table(spark):
 
 def test_no_ratings(spark):
     assert reader_adjusted_ratings(spark.createDataFrame([], RATINGS_SCHEMA)).collect() == []
+
+
+def test_dealt_ratings_stay_where_they_are(spark, capsys):
+    cells = _dealt(spark.range(1000).selectExpr("id % 50 as book", "id as user_id"), "book").persist()
+    numbers = spark.range(50).selectExpr("id as book", "id * 0.5 as step")
+    cells.count()
+    cells.join(numbers.hint("merge"), "book").explain()
+    plan = capsys.readouterr().out
+    before_cells = plan[:plan.index("InMemoryTableScan")]
+    assert "Exchange" not in before_cells
+    cells.unpersist()
