@@ -12,12 +12,13 @@ not enough of them. What passes is verified on the whole texts.
 * Only sets that share a shingle of their *prefix* can be alike enough: with all
   shingles in one fixed order, the first ``n - ceil(n * percent / 100) + 1`` of
   each. The order puts very common shingles last, so passages that many
-  documents share don't bring them together. Sets sharing a prefix shingle form a
-  block, and each block has its own tree. Of blocks of the same sets one is kept, as
-  near copies share most of their prefixes.
+  documents share don't bring them together. Sets of near sizes sharing a prefix
+  shingle form a block, and each block has its own tree. Of blocks of the same sets one
+  is kept, as near copies share most of their prefixes.
 * Equal sets are joined as one. In large groups of near copies it is enough to
   know what hangs together: first every set is verified against its partner with
-  most partners in the block, then only pairs that are still apart.
+  most partners in the block, then only pairs that are still apart. Sets without any
+  partner are left out of the second pass.
 * Blocks of more than ``PART`` sets are dealt in parts, and each two parts are
   compared in a task of their own. A task holds ``PAIRS_HELD`` pairs at most.
 
@@ -30,7 +31,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from folioscope.llm.flat_text import (
@@ -144,7 +145,7 @@ def signatures(texts: DataFrame, words: int) -> DataFrame:
 
 
 def prefixes(texts: DataFrame, common: np.ndarray, words: int, percent: int) -> DataFrame:
-    """The prefix shingles of each set, once in each task."""
+    """The prefix shingles of each set and its size, once in each task."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done = np.empty(0, np.uint64)
         for batch in batches:
@@ -166,9 +167,18 @@ def prefixes(texts: DataFrame, common: np.ndarray, words: int, percent: int) ->
                 place = np.arange(len(row)) - np.searchsorted(row, row)
                 short = place <= n[row] - -(-n[row] * percent // 100)
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(hashes[short].view(np.int64)), pa.array(node[row[short]].view(np.int64))], names=["shingle", "node"])
+                    [pa.array(hashes[short].view(np.int64)), pa.array(node[row[short]].view(np.int64)), pa.array(n[row[short]])],
+                    names=["shingle", "node", "n"])
 
-    return texts.select("text").mapInArrow(run, "shingle bigint, node bigint")
+    return texts.select("text").mapInArrow(run, "shingle bigint, node bigint, n bigint")
+
+
+def of_near_sizes(rows: DataFrame, percent: int) -> DataFrame:
+    """Rows of ``shingle``, ``node`` and ``n`` whose set has another one beside it that
+    is not too small or too large to be alike enough."""
+    by_size = Window.partitionBy("shingle").orderBy("n")
+    near = (F.lag("n").over(by_size) * 100 >= F.col("n") * percent) | (F.col("n") * 100 >= F.lead("n").over(by_size) * percent)
+    return rows.withColumn("near", near).where("near").drop("near")
 
 
 def passing_pairs(block, label, side, n, points, percent: int,
@@ -323,11 +333,11 @@ def linked_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
     common = np.zeros(BUCKETS, np.int8)
     common[heavy["buckets"].to_numpy(np.int64)] = 1
 
-    again = prefixes(texts, common, words, percent).repartition("shingle").distinct()
+    again = of_near_sizes(prefixes(texts, common, words, percent).repartition("shingle").distinct(), percent)
     # How many sets share a shingle, and which: a count and two sums of hashes.
     members = ["count(*)", "bit_xor(xxhash64(node))", "bit_xor(xxhash64(node, 1))"]
     members = F.struct(*(F.expr(f"{m} over (partition by shingle)").alias(f"m{i}") for i, m in enumerate(members)))
-    again = materialize(again.withColumn("members", members).where("members.m0 > 1"), "shared_prefixes")
+    again = materialize(again.select("shingle", "node", members.alias("members")), "shared_prefixes")
     parts = F.ceil(F.col("members.m0") / PART).cast("int").alias("parts")
     shared = again.groupBy("members").agg(F.min("shingle").alias("shingle")).select("shingle", parts)
     blocks = materialize(again.select("shingle", "node").join(shared, "shingle"), "blocks")
@@ -338,12 +348,12 @@ def linked_texts(docs: DataFrame, words: int, percent: int) -> DataFrame:
 
     best = materialize(block_pairs(blocks.join(nodes, "node").withColumn("label", F.col("node")), percent, True), "pairs")
     pairs = best.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    asked = nodes.join(best.select(F.col("a").alias("node")), "node", "left_semi").select("node", "first.*")
-    kept = join_by_text(squeezed(texts), asked).select("node", "text")
+    nodes = nodes.join(best.select(F.col("a").alias("node")), "node", "left_semi")
+    kept = join_by_text(squeezed(texts), nodes.select("node", "first.*")).select("node", "text")
     kept = materialize(kept.dropDuplicates(["node"]), "texts")
     links = verified(pairs, kept, words, percent).checkpoint()
     labels = connected_components(links).withColumnRenamed("node", "linked")
-    labelled = blocks.join(labels, F.col("node") == F.col("linked"), "left").select(
+    labelled = blocks.join(nodes.select("node"), "node").join(labels, F.col("node") == F.col("linked"), "left").select(
         "shingle", "parts", "node", F.coalesce("label", "node").alias("label"))
     apart = labelled.groupBy("shingle").agg(F.min("label").alias("low"), F.max("label").alias("high")).where("low < high").select("shingle")
     rest = block_pairs(labelled.join(apart, "shingle").join(nodes, "node"), percent, False).join(

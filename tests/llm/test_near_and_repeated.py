@@ -108,6 +108,12 @@ def test_long_texts_that_share_a_phrase_are_not_verified(spark):
     assert ngram_join.block_pairs(block, 80, False).count() == 0
 
 
+def test_only_sets_of_near_sizes_form_blocks(spark):
+    rows = spark.createDataFrame([(1, 1, 100), (1, 2, 85), (1, 3, 50), (2, 4, 10), (2, 5, 200), (3, 6, 7), (4, 7, 20), (4, 8, 20)],
+                                 "shingle long, node long, n long")
+    assert sorted(r.node for r in ngram_join.of_near_sizes(rows, 85).collect()) == [1, 2, 7, 8]
+
+
 def test_near_copies_of_a_text_without_id(spark):
     words = [f"w{i}" for i in range(100)]
     text, near = " ".join(words), " ".join([*words[:-1], "end"])
