@@ -8,9 +8,16 @@ from folioscope.operators.catalog import catalog_keys
 from folioscope.operators.community import clean_exchange_books, explicit_ratings
 from folioscope.operators.duckdb_sql import BUILD_MASTER_SQL, CATALOG_KEYS_SQL, CLEAN_EXCHANGE_BOOKS_SQL, \
     ENRICH_RATINGS_SQL, ISBN_BRIDGE_COMMUNITY_SQL, stem
+from folioscope.sources.workspace import materialize
 
 SLICES = 256
 
+#: Bits of a number.
+BITS = 64
+
+#: Share of all possible pairs from which on a reader counts as avid.
+AVID_SHARE = 0.02
+
 
 def _unbeaten(books: DataFrame, *group: str) -> DataFrame:
     """Rows that no row of their group beats. Those that could beat a row come
@@ -35,21 +42,57 @@ def priority_books(master: DataFrame) -> DataFrame:
     return _unbeaten(_unbeaten(sliced, "publisher", "_slice").drop("_slice"), "publisher")
 
 
+def _avid_readers(read: DataFrame) -> list[int]:
+    """Readers who alone make a large part of all possible pairs of a gem and a book."""
+    pairs = (F.count("*") * F.count_if("is_gem")).alias("pairs")
+    possible = read.select("book_key", "is_gem").distinct().agg(pairs).first()[0]
+    most = read.groupBy("user_id").agg(pairs).where((F.col("pairs") > 0) & (F.col("pairs") >= possible * AVID_SHARE))
+    return [r.user_id for r in most.orderBy(F.desc("pairs"), "user_id").limit(BITS).collect()]
+
+
+def _side(books: DataFrame, side: str) -> DataFrame:
+    return books.select(*(F.col(c).alias(f"{side}_{c}") for c in ("key", "readers", "avid", "block", "place")))
+
+
 def gem_reader_overlap(master: DataFrame, ratings: DataFrame) -> DataFrame:
     """For each hidden gem and every other book that shares readers with it: how
-    many, and their share of the readers of either."""
+    many, and their share of the readers of either.
+
+    A reader of very many books makes pairs of nearly all of them. The few such readers
+    are bits of a number that each book carries, so what two books share of them is seen
+    when the pair is returned. Only pairs by other readers are joined and counted; of these
+    each gem knows the books, as bits for a block of them, to return no pair twice."""
     books = master.where("bc_rating is not null").select(
         "book_key", "isbn", (F.col("book_category") == "Hidden Gem").alias("is_gem"))
     read = explicit_ratings(ratings).where("user_id is not null").select("user_id", F.col("isbn_clean").alias("isbn")).distinct()
-    read = read.join(books, "isbn").select("user_id", "book_key", "is_gem")
-    readers = read.groupBy("book_key").agg(F.count("*").alias("readers"))
-    gems = read.where("is_gem").select("user_id", F.col("book_key").alias("gem_key"))
-    shared = gems.join(read.select("user_id", F.col("book_key").alias("other_key")), "user_id").where(
-        "gem_key != other_key").groupBy("gem_key", "other_key").agg(F.count("*").alias("shared_readers"))
-    for side in ("gem", "other"):
-        shared = shared.join(readers.select(F.col("book_key").alias(f"{side}_key"), F.col("readers").alias(f"{side}_readers")), f"{side}_key")
+    read = materialize(read.join(books, "isbn").select("user_id", "book_key", "is_gem"), "book_readers")
+    avid = F.array(*map(F.lit, _avid_readers(read))).cast("array<bigint>")
+    read = read.withColumn("bit", F.array_position(avid, F.col("user_id")).cast("int") - 1)
+
+    slice_ = F.pmod(F.xxhash64("key"), F.lit(SLICES))
+    number = F.row_number().over(Window.partitionBy(slice_).orderBy("key")) - 1
+    books = read.groupBy(F.col("book_key").alias("key"), "is_gem").agg(
+        F.count("*").alias("readers"), F.coalesce(F.bit_or(F.expr("if(bit >= 0, shiftleft(1L, bit), 0L)")), F.lit(0)).alias("avid"))
+    books = materialize(books.withColumn("number", number).select(
+        "*", (F.floor(F.col("number") / BITS) * SLICES + slice_).alias("block"), (F.col("number") % BITS).alias("place")), "read_books")
+    gems, others = _side(books.where("is_gem"), "gem"), _side(books, "other")
+
+    others_read = read.where("bit < 0").select("user_id", F.col("book_key").alias("other_key"))
+    gems_read = read.where("bit < 0 and is_gem").select("user_id", F.col("book_key").alias("gem_key"))
+    counted = gems_read.join(others_read, "user_id").where("gem_key != other_key").groupBy("gem_key", "other_key").agg(F.count("*").alias("counted"))
+    counted = materialize(counted.join(gems, "gem_key").join(others, "other_key"), "counted_pairs")
+
+    known = counted.groupBy("gem_key", "other_block").agg(F.bit_or(F.expr("shiftleft(1L, other_place)")).alias("known"))
+    blocks = others.groupBy("other_block").agg(F.bit_or("other_avid").alias("block_avid"))
+    parts = gems.join(F.broadcast(blocks), F.expr("gem_avid & block_avid != 0")).repartition("gem_key", "other_block")
+    rest = parts.join(known, ["gem_key", "other_block"], "left").join(others.where("other_avid != 0"), "other_block").where(
+        "gem_key != other_key and gem_avid & other_avid != 0 and getbit(coalesce(known, 0L), other_place) = 0")
+
+    columns = ["gem_key", "other_key", "gem_readers", "other_readers", "gem_avid", "other_avid"]
+    pairs = counted.select(*columns, "counted").unionByName(rest.select(*columns, F.lit(0).cast("bigint").alias("counted")))
+    pairs = pairs.withColumn("shared_readers", F.col("counted") + F.expr("bit_count(gem_avid & other_avid)"))
     either = F.col("gem_readers") + F.col("other_readers") - F.col("shared_readers")
-    return shared.select("gem_key", "other_key", "shared_readers", (F.col("shared_readers") / either).alias("overlap"))
+    return pairs.select("gem_key", "other_key", "shared_readers", (F.col("shared_readers") / either).alias("overlap"))
 
 
 def missing_catalog_books(catalog: DataFrame, exchange: DataFrame, stem_ratings: DataFrame) -> DataFrame:
