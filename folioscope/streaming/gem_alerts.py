@@ -31,9 +31,11 @@ def little_reviewed(books: DataFrame) -> DataFrame:
     return books.where(F.col("isbn").isNotNull() & (F.col("goodreads_review_count") < settings.GEM_MAX_REVIEWS))
 
 
-def moments(ratings: DataFrame) -> DataFrame:
-    """Number and sum of the explicit ratings of each cleaned ISBN at each moment."""
-    return explicit_ratings(ratings).groupBy(F.col("isbn_clean").alias("isbn"), "received_at").agg(
+def moments(ratings: DataFrame, books: DataFrame) -> DataFrame:
+    """Number and sum of the explicit ratings of each of the books' ISBNs at each moment.
+    Most ratings are of other books, so these leave before anything is summed."""
+    rated = explicit_ratings(ratings).select(F.col("isbn_clean").alias("isbn"), "received_at", "rating")
+    return rated.join(books.select("isbn").distinct(), "isbn", "left_semi").groupBy("isbn", "received_at").agg(
         F.count("*").alias("n"), F.sum("rating").alias("total"))
 
 
@@ -73,8 +75,7 @@ def add_batch(batch: DataFrame, batch_id: int, books: DataFrame, work_dir: str)
     state = gem_state(spark, work_dir)
     labels = state.current().labels
     if str(batch_id) not in labels:
-        wanted = moments(batch).join(books.select("isbn").distinct(), "isbn", "left_semi")
-        seen = wanted.unionByName(newest_moment(spark, work_dir, batch_id - 1)).groupBy("isbn", "received_at").agg(
+        seen = moments(batch, books).unionByName(newest_moment(spark, work_dir, batch_id - 1)).groupBy("isbn", "received_at").agg(
             F.sum("n").alias("n"), F.sum("total").alias("total")).persist()
         newest = F.lit(seen.agg(F.max("received_at")).first()[0])
         seen.where(F.col("received_at") == newest).write.mode("overwrite").parquet(f"{work_dir}/newest_moment/{batch_id}")

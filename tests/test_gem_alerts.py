@@ -4,11 +4,13 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
 from folioscope.operators.catalog import clean_catalog
 from folioscope.sources.tables import RATINGS_SCHEMA
 from folioscope.streaming import gem_alerts
 from tests.fixtures import T0, small_catalog
+from tests.test_plans import plan_text
 
 A, D, POPULAR = "080442957X", "9780306406157", "1111111111"
 
@@ -69,3 +71,13 @@ def test_no_ratings(spark, books):
     source, work = (tempfile.mkdtemp(prefix="folioscope-gems-") for _ in range(2))
     spark.createDataFrame([], RATINGS_SCHEMA).write.mode("append").parquet(source)
     assert gem_alerts.run_gem_alert_stream(spark, source, work, books).collect() == []
+
+
+def test_ratings_of_other_books_leave_before_they_are_summed(spark, books):
+    ratings = spark.createDataFrame(rating_rows(), RATINGS_SCHEMA)
+    found = gem_alerts.moments(ratings, books.where(F.col("isbn") == D))
+    assert sorted((r.isbn, r.n, r.total) for r in found.collect())[-1] == (D, 3, 24)
+    assert {r.isbn for r in found.collect()} == {D}
+    lines = plan_text(found).splitlines()
+    join = next(i for i, line in enumerate(lines) if "LeftSemi" in line)
+    assert any("HashAggregate" in line and "received_at" in line for line in lines[:join])
